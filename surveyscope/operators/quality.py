@@ -165,11 +165,15 @@ def column_quality_profile(raw: DataFrame, spec: SurveySpec) -> DataFrame:
                  F.col(f"_blank{i}").alias("n_blank"), F.col(f"_bad{i}").alias("n_unparseable"),
                  F.col(f"_oor{i}").alias("n_out_of_range"))
         for i, c in enumerate(cols)])))
+    def as_text(c: str) -> Column:
+        x = F.col(f"`{c}`")
+        if isinstance(types[c], (T.DoubleType, T.FloatType)):
+            x = x + F.lit(0.0)  # -0.0 and 0.0 are one value
+        return x.cast("string")
+
     values = raw.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("value"))
-        for c in cols])))
-    distinct = (values.where(F.col("value").isNotNull())
-                .groupBy("column_name", "value").agg()
+        F.struct(F.lit(c).alias("column_name"), as_text(c).alias("value")) for c in cols])))
+    distinct = (values.where(F.col("value").isNotNull()).distinct()
                 .groupBy("column_name").agg(F.count(F.lit(1)).alias("n_distinct")))
     out = per_column.join(distinct, "column_name", "left")
     return out.select("column_name", "n_rows", "n_null", "n_blank", "n_unparseable",
