@@ -86,15 +86,25 @@ def theme_relevance(lowered: Column, theme: Theme) -> Column:
     return total
 
 
-def matched_themes(lowered: Column, spec: SurveySpec) -> Column:
-    """Array of ``struct(theme, relevance)`` for every theme the text matches."""
+def theme_candidates(lowered: Column, spec: SurveySpec) -> Column:
+    """Array of ``struct(theme, relevance)`` for every theme, matched or not.
+
+    Explode it and keep ``relevance > 0`` to get the matched themes; this
+    avoids lambda functions, so the whole expression is code-generated.
+    """
     if not spec.themes:
         return F.array().cast("array<struct<theme:string,relevance:int>>")
-    candidates = F.array(*[
+    return F.array(*[
         F.struct(F.lit(t.name).alias("theme"), theme_relevance(lowered, t).alias("relevance"))
         for t in spec.themes
     ])
-    return F.filter(candidates, lambda s: s["relevance"] > 0)
+
+
+def matched_theme_names(lowered: Column, spec: SurveySpec) -> Column:
+    """Array holding each matched theme's name and null for the others."""
+    if not spec.themes:
+        return F.array().cast("array<string>")
+    return F.array(*[F.when(theme_match(lowered, t), F.lit(t.name)) for t in spec.themes])
 
 
 def word_tokens(c: Column | str) -> Column:

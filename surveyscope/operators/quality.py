@@ -65,7 +65,7 @@ def issue_list(df: DataFrame, spec: SurveySpec) -> Column:
 
 def response_validation(raw: DataFrame, spec: SurveySpec) -> DataFrame:
     """Flagged versions (one per distinct response_id, updated_at) and their issues."""
-    versions = response_versions(raw, spec).drop("_copies")
+    versions = response_versions(raw, spec)
     return validate_versions(versions, spec)
 
 
@@ -94,7 +94,7 @@ def response_revisions(raw: DataFrame, spec: SurveySpec) -> DataFrame:
     side; the comparison then runs on those two structs.
     """
     rid, upd = spec.id_column, spec.updated_column
-    versions = response_versions(raw, spec).drop("_copies")
+    versions = response_versions(raw, spec)
     cols = [c for c in versions.columns if c not in (rid, upd)]
     row = F.struct(F.col(upd), *[F.col(f"`{c}`") for c in cols])
     per_id = versions.groupBy(rid).agg(

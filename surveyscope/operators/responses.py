@@ -30,21 +30,12 @@ def response_versions(raw: DataFrame, spec: SurveySpec,
                       columns: Sequence[str] | None = None) -> DataFrame:
     """One row per distinct (response_id, updated_at); copies count once.
 
-    ``_copies`` holds the number of raw rows of the version.  The aggregate is
-    partial on the map side, so a version repeated many times collapses before
-    the shuffle.
+    Copies of a version are equal rows, so a hash-based ``distinct`` (partial
+    on the map side) collapses them before the shuffle.
     """
     rid, upd = spec.id_column, spec.updated_column
-    cols = [c for c in (columns if columns is not None else raw.columns)
-            if c not in (rid, upd)]
-    aggs = [F.count(F.lit(1)).alias("_copies")]
-    if cols:
-        # Copies of one version are equal; max() picks one deterministically.
-        aggs.append(F.max(F.struct(*[F.col(f"`{c}`") for c in cols])).alias("_v"))
-    v = raw.groupBy(rid, upd).agg(*aggs)
-    out = [F.col(rid), F.col(upd), F.col("_copies")]
-    out += [_keep_metadata(raw, c, F.col("_v").getField(c)) for c in cols]
-    return v.select(*out)
+    cols = [c for c in (columns if columns is not None else raw.columns) if c not in (rid, upd)]
+    return raw.select(rid, upd, *[F.col(f"`{c}`") for c in cols]).distinct()
 
 
 def current_responses(raw: DataFrame, spec: SurveySpec,
@@ -57,9 +48,12 @@ def current_responses(raw: DataFrame, spec: SurveySpec,
     With ``with_counts`` the result adds ``n_versions`` (distinct
     ``updated_at`` values) and ``n_rows`` (raw rows, copies included).
 
-    Two aggregations, both partial on the map side: versions per
-    (id, updated_at), then the latest version per id.  A response repeated
-    very many times therefore never lands whole in one task.
+    The latest version is the ``max`` of a struct led by ``updated_at``: one
+    aggregation, partial on the map side, so a response repeated very many
+    times collapses in every map task before the shuffle and never lands
+    whole in one task.  Copies of one version are equal, so which copy wins
+    does not matter.  The counts come from a separate aggregation over two
+    fixed-width columns (hash-based, also partial) joined on the id.
     """
     rid, upd = spec.id_column, spec.updated_column
     order = list(columns) if columns is not None else list(raw.columns)
@@ -67,19 +61,20 @@ def current_responses(raw: DataFrame, spec: SurveySpec,
         order.insert(0, rid)
     if upd not in order:
         order.insert(1, upd)
-    versions = response_versions(raw, spec, order)
     rest = [c for c in order if c not in (rid, upd)]
     latest = F.max(F.struct(F.col(upd), *[F.col(f"`{c}`") for c in rest])).alias("_cur")
-    cur = versions.groupBy(rid).agg(
-        latest,
-        F.count(F.lit(1)).cast("int").alias(VERSION_COUNT),
-        F.sum("_copies").cast("int").alias(ROW_COUNT))
+    cur = raw.groupBy(rid).agg(latest)
     out = []
     for c in order:
         out.append(F.col(rid) if c == rid else _keep_metadata(raw, c, F.col("_cur").getField(c)))
-    if with_counts:
-        out += [F.col(VERSION_COUNT), F.col(ROW_COUNT)]
-    return cur.select(*out)
+    cur = cur.select(*out)
+    if not with_counts:
+        return cur
+    counts = (raw.groupBy(rid, upd).agg(F.count(F.lit(1)).alias("_copies"))
+              .groupBy(rid).agg(F.count(F.lit(1)).cast("int").alias(VERSION_COUNT),
+                                F.sum("_copies").cast("int").alias(ROW_COUNT)))
+    return cur.join(counts, rid).select(*[F.col(f"`{c}`") for c in order],
+                                        VERSION_COUNT, ROW_COUNT)
 
 
 def numeric_coerce(current: DataFrame, spec: SurveySpec) -> DataFrame:
@@ -127,7 +122,7 @@ def answers_long(current: DataFrame, spec: SurveySpec) -> DataFrame:
             F.lit(None).cast("double").alias("value")).where(F.lit(False))
     pairs = F.array(*[F.struct(F.lit(q.name).alias("question"),
                                rating_value(spec, q).alias("value")) for q in qs])
-    return (current.select(spec.id_column, spec.region_column, F.inline(pairs))
+    return (current.select(spec.id_column, spec.region_column, F.inline_outer(pairs))
             .where(F.col("value").isNotNull()))
 
 

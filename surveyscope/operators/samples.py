@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from surveyscope.operators.slices import explode_region_slices, explode_sentiment_options
-from surveyscope.operators.verbatims import display_label, polarity, with_themes
+from surveyscope.operators.verbatims import display_label, explode_themes, polarity
 from surveyscope.spec import SurveySpec
 
 SLICE_KEYS = ["region", "channel", "theme", "sentiment"]
@@ -28,11 +28,8 @@ def slice_verbatims(verbatims: DataFrame, spec: SurveySpec) -> DataFrame:
     ``raw_sentiment`` the verbatim's own value.
     """
     rid, region = spec.id_column, spec.region_column
-    t = with_themes(verbatims, spec)
-    rows = t.select(rid, region, "channel", "text", F.col("sentiment").alias("raw_sentiment"),
-                    F.explode("themes").alias("_t"))
-    rows = rows.select(rid, region, "channel", "text", "raw_sentiment",
-                       F.col("_t.theme").alias("theme"), F.col("_t.relevance").alias("relevance"))
+    rows = explode_themes(verbatims, spec).select(
+        rid, region, "channel", "text", F.col("sentiment").alias("raw_sentiment"), "theme", "relevance")
     rows = explode_region_slices(rows, region)
     return explode_sentiment_options(rows, [s.value for s in spec.sentiments],
                                      sentiment="raw_sentiment", out="sentiment")

@@ -37,22 +37,20 @@ def aggregate_by_region_slices(df: DataFrame, region: str, keys: Sequence[str],
 
 def explode_region_slices(df: DataFrame, region: str = "region") -> DataFrame:
     """One row per (row, region slice): its named region if any, and the all slice."""
-    slices = F.filter(
-        F.array(F.struct(F.lit(False).alias("_a"), F.col(region).alias("_r")),
-                F.struct(F.lit(True).alias("_a"), F.lit(None).cast("string").alias("_r"))),
-        lambda s: s["_a"] | s["_r"].isNotNull())
-    return (df.withColumn("_slice", F.explode(slices))
-            .withColumn(region, F.col("_slice._r")).drop("_slice"))
+    slices = F.array(F.struct(F.lit(False).alias("_a"), F.col(region).alias("_r")),
+                     F.struct(F.lit(True).alias("_a"), F.lit(None).cast("string").alias("_r")))
+    return (df.withColumn("_slice_tmp", F.explode(slices))
+            .where(F.col("_slice_tmp._a") | F.col("_slice_tmp._r").isNotNull())
+            .withColumn(region, F.col("_slice_tmp._r")).drop("_slice_tmp"))
 
 
 def explode_sentiment_options(df: DataFrame, known: Sequence[str],
                               sentiment: str = "sentiment",
                               out: str = "sentiment_option") -> DataFrame:
     """One row per (row, sentiment option): all (null) and, for a known value, itself."""
-    known_arr = F.array(*[F.lit(v) for v in known]) if known else F.array().cast("array<string>")
-    opts = F.filter(
-        F.array(F.struct(F.lit(True).alias("_a"), F.lit(None).cast("string").alias("_s")),
-                F.struct(F.lit(False).alias("_a"), F.col(sentiment).alias("_s"))),
-        lambda s: s["_a"] | F.coalesce(F.array_contains(known_arr, s["_s"]), F.lit(False)))
+    opts = F.array(F.struct(F.lit(True).alias("_a"), F.lit(None).cast("string").alias("_s")),
+                   F.struct(F.lit(False).alias("_a"), F.col(sentiment).alias("_s")))
+    known_value = F.col("_sopt_tmp._s").isin(*known) if known else F.lit(False)
     return (df.withColumn("_sopt_tmp", F.explode(opts))
+            .where(F.col("_sopt_tmp._a") | F.coalesce(known_value, F.lit(False)))
             .withColumn(out, F.col("_sopt_tmp._s")).drop("_sopt_tmp"))

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from surveyscope.functions.expressions import (
     contains_keyword,
     lower_text,
-    matched_themes,
+    matched_theme_names,
+    theme_candidates,
     month_of,
     parse_number,
     theme_match,
@@ -61,25 +62,37 @@ def verbatims_long(current: DataFrame, spec: SurveySpec,
     return out.select(spec.id_column, spec.region_column, "channel", "text", "sentiment", *extra)
 
 
-def with_themes(verbatims: DataFrame, spec: SurveySpec) -> DataFrame:
-    """Adds ``themes``: array of ``struct(theme, relevance)`` the text matches."""
+def explode_themes(verbatims: DataFrame, spec: SurveySpec) -> DataFrame:
+    """One row per (verbatim, matched theme) with ``theme`` and ``relevance``.
+
+    The lower-cased text is computed once per row; the per-theme relevance
+    sums are plain code-generated expressions, exploded and filtered.  The
+    outer explode keeps the optimizer from inferring a ``size(...) > 0``
+    filter that would evaluate every keyword test a second time.
+    """
+    lowered = verbatims.withColumn("_lt", lower_text("text"))
+    rows = lowered.withColumn("_tc", F.explode_outer(theme_candidates(F.col("_lt"), spec))).drop("_lt")
+    return (rows.where(F.col("_tc.relevance") > 0)
+            .withColumn("theme", F.col("_tc.theme"))
+            .withColumn("relevance", F.col("_tc.relevance").cast("int"))
+            .drop("_tc"))
+
+
+def with_theme_names(verbatims: DataFrame, spec: SurveySpec) -> DataFrame:
+    """Adds ``_themes``: matched theme names, null for unmatched themes."""
     lowered = verbatims.withColumn("_lt", lower_text("text"))
-    return lowered.withColumn("themes", matched_themes(F.col("_lt"), spec)).drop("_lt")
+    return lowered.withColumn("_themes", matched_theme_names(F.col("_lt"), spec)).drop("_lt")
 
 
 def theme_tagging(verbatims: DataFrame, spec: SurveySpec) -> DataFrame:
     """One row per (response, channel, theme) the text matches."""
-    t = with_themes(verbatims, spec)
-    return (t.select(spec.id_column, "channel", spec.region_column, F.explode("themes").alias("t"))
-            .select(spec.id_column, "channel", F.col("t.theme").alias("theme"), spec.region_column))
+    return explode_themes(verbatims, spec).select(spec.id_column, "channel", "theme",
+                                                  spec.region_column)
 
 
 def keyword_relevance(verbatims: DataFrame, spec: SurveySpec) -> DataFrame:
     """Number of the theme's distinct keywords in the text, per matched theme."""
-    t = with_themes(verbatims, spec)
-    return (t.select(spec.id_column, "channel", F.explode("themes").alias("t"))
-            .select(spec.id_column, "channel", F.col("t.theme").alias("theme"),
-                    F.col("t.relevance").cast("int").alias("relevance")))
+    return explode_themes(verbatims, spec).select(spec.id_column, "channel", "theme", "relevance")
 
 
 def untagged_verbatims(verbatims: DataFrame, spec: SurveySpec) -> DataFrame:
@@ -364,9 +377,9 @@ def theme_mentions_by_month(current: DataFrame, spec: SurveySpec) -> DataFrame:
 
 def sentiment_counts(verbatims: DataFrame, spec: SurveySpec) -> DataFrame:
     """Raw sentiment values among each (slice, channel, theme)'s verbatims."""
-    t = with_themes(verbatims.where(F.col("sentiment").isNotNull()), spec)
-    rows = t.select(spec.region_column, "channel", "sentiment",
-                    F.explode(F.transform("themes", lambda x: x["theme"])).alias("theme"))
+    rows = (with_theme_names(verbatims.where(F.col("sentiment").isNotNull()), spec)
+            .select(spec.region_column, "channel", "sentiment", F.explode_outer("_themes").alias("theme"))
+            .where(F.col("theme").isNotNull()))
     return (aggregate_by_region_slices(rows, spec.region_column, ["channel", "theme", "sentiment"],
                                        [F.count(F.lit(1)).alias("n")])
             .select(spec.region_column, "channel", "theme", "sentiment", "n"))

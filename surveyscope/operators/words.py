@@ -1,7 +1,9 @@
 """Word reports: content-word tokens, word counts per slice, top words.
 
 Tokenising is a regular-expression extraction evaluated in the JVM
-(``regexp_extract_all`` then ``posexplode``).  Word counts are aggregated in
+(``regexp_extract_all`` then ``posexplode_outer``; the outer form stops the
+optimizer from adding a ``size(...) > 0`` filter that would run the
+extraction twice).  Word counts are aggregated in
 two levels: first per (region, channel, raw sentiment, theme, word), which
 collapses repeated words on the map side, then the small result is fanned out
 to its region slices and sentiment options and summed again.
@@ -18,7 +20,7 @@ from surveyscope.operators.slices import (
     explode_region_slices,
     explode_sentiment_options,
 )
-from surveyscope.operators.verbatims import with_themes
+from surveyscope.operators.verbatims import with_theme_names
 from surveyscope.spec import SurveySpec
 
 SLICE_KEYS = ["region", "channel", "theme", "sentiment"]
@@ -35,7 +37,7 @@ def tokens(verbatims: DataFrame, spec: SurveySpec, *extra: str) -> DataFrame:
     """Content-word occurrences of each verbatim with their 1-based position."""
     rid = spec.id_column
     toks = verbatims.select(rid, "channel", *extra,
-                            F.posexplode(word_tokens("text")).alias("_pos", "word"))
+                            F.posexplode_outer(word_tokens("text")).alias("_pos", "word"))
     return (toks.where(_content(F.col("word"), spec))
             .select(rid, "channel", (F.col("_pos") + 1).cast("int").alias("position"), "word",
                     *extra))
@@ -46,14 +48,25 @@ def text_tokens(verbatims: DataFrame, spec: SurveySpec) -> DataFrame:
     return tokens(verbatims, spec).select(spec.id_column, "channel", "position", "word")
 
 
+# The first occurrence (response_id, position) is packed into one decimal,
+# response_id * 10**10 + position, which orders like the pair and keeps the
+# aggregation buffer fixed-width, so Spark aggregates with a hash map instead
+# of sorting the token rows.
+_PACK = 10 ** 10
+
+
+def _pack(rid, pos):
+    return rid.cast("decimal(38,0)") * F.lit(_PACK).cast("decimal(38,0)") + pos.cast("decimal(38,0)")
+
+
 def word_counts(verbatims: DataFrame, spec: SurveySpec) -> DataFrame:
     """Occurrences and first occurrence of every word in every verbatim slice."""
     rid, region = spec.id_column, spec.region_column
-    tagged = with_themes(verbatims, spec).where(F.size("themes") > 0)
-    tagged = tagged.withColumn("_themes", F.transform("themes", lambda t: t["theme"]))
+    tagged = with_theme_names(verbatims, spec)
     toks = tokens(tagged, spec, region, "sentiment", "_themes")
-    fine = (toks.select(region, "channel", "sentiment", F.explode("_themes").alias("theme"), "word",
-                        F.struct(F.col(rid).alias("rid"), F.col("position").alias("pos")).alias("_first"))
+    fine = (toks.select(region, "channel", "sentiment", F.explode_outer("_themes").alias("theme"), "word",
+                        _pack(F.col(rid), F.col("position")).alias("_first"))
+            .where(F.col("theme").isNotNull())
             .groupBy(region, "channel", "sentiment", "theme", "word")
             .agg(F.count(F.lit(1)).alias("n"), F.min("_first").alias("_first")))
     known = [s.value for s in spec.sentiments]
@@ -61,9 +74,11 @@ def word_counts(verbatims: DataFrame, spec: SurveySpec) -> DataFrame:
                                        sentiment="sentiment", out="_opt")
     rolled = (fanned.groupBy(region, "channel", "theme", "_opt", "word")
               .agg(F.sum("n").alias("n"), F.min("_first").alias("_first")))
+    packed = F.col("_first")
+    first_rid = F.floor(packed / F.lit(_PACK)).cast("long")
+    first_pos = (packed - first_rid.cast("decimal(38,0)") * F.lit(_PACK).cast("decimal(38,0)")).cast("int")
     return rolled.select(region, "channel", "theme", F.col("_opt").alias("sentiment"), "word", "n",
-                         F.col("_first.rid").alias("first_response_id"),
-                         F.col("_first.pos").alias("first_position"))
+                         first_rid.alias("first_response_id"), first_pos.alias("first_position"))
 
 
 def top_words(counts: DataFrame, n: int = 15) -> DataFrame:
