@@ -413,3 +413,33 @@ def site_league_table(current: DataFrame, sites: DataFrame, spec: SurveySpec,
     w = Window.partitionBy("region").orderBy(F.desc("sat_mean"), F.asc("site_id"))
     return joined.select("region", "site_id", F.row_number().over(w).cast("int").alias("position"),
                          "n_sat", "sat_mean")
+
+
+def approx_question_quantiles(current: DataFrame, spec: SurveySpec,
+                              accuracy: int = 10_000) -> DataFrame:
+    """10th, 50th and 90th percentiles of every valid question per region slice.
+
+    ``percentile_approx`` keeps a mergeable quantile summary per group, so the
+    answers of a slice are never gathered in one place; its rank error is at
+    most ``n / accuracy``.  The answer counts are exact.
+    """
+    region = spec.region_column
+    frame, qs = _input(current, spec, {region: F.col(region)}, headline=False, questions=True)
+    aggs = []
+    for i, _ in enumerate(qs):
+        c = F.col(f"_q{i}")
+        aggs += [F.count(c).alias(f"_n{i}"), F.max(c).alias(f"_x{i}"),
+                 F.percentile_approx(c, [0.1, 0.5, 0.9], accuracy).alias(f"_p{i}")]
+    if not aggs:
+        return frame.select(region, F.lit(None).cast("string").alias("question"),
+                            F.lit(0).cast("long").alias("n_answers"),
+                            *[F.lit(None).cast("double").alias(p) for p in ("p10", "p50", "p90")]
+                            ).where(F.lit(False))
+    wide = aggregate_by_region_slices(frame, region, [], aggs)
+    items = F.array(*[
+        F.struct(F.lit(q.name).alias("question"), F.col(f"_n{i}").alias("n_answers"),
+                 F.col(f"_p{i}")[0].alias("p10"), F.col(f"_p{i}")[1].alias("p50"),
+                 F.col(f"_p{i}")[2].alias("p90"), _valid(i, spec).alias("_valid"))
+        for i, q in enumerate(qs)])
+    return (wide.select(region, F.inline(F.filter(items, lambda s: s["_valid"])))
+            .select(region, "question", "n_answers", "p10", "p50", "p90"))

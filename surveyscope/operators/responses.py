@@ -133,3 +133,24 @@ def response_columns(spec: SurveySpec, df: DataFrame) -> list[str]:
 
 def default_columns() -> list[str]:
     return list(RESPONSE_COLUMNS)
+
+
+def merge_current(stored: DataFrame, batch: DataFrame, spec: SurveySpec) -> DataFrame:
+    """Upsert a batch of raw rows into a current-response table.
+
+    For each response of the batch, its latest version replaces the stored
+    row when it is strictly newer, and is inserted when the response is
+    absent; an older or equal version never replaces the stored one.  Only
+    the batch's responses are compared: the stored table is read once and
+    joined on ``response_id`` (Spark broadcasts the batch side at run time
+    when it is small).
+    """
+    rid, upd = spec.id_column, spec.updated_column
+    cols = stored.columns
+    latest = current_responses(batch.select(*[F.col(f"`{c}`") for c in cols]), spec)
+    stored_keys = stored.select(rid, F.col(upd).alias("_stored_upd"))
+    newer = (latest.join(stored_keys, rid, "left")
+             .where(F.col("_stored_upd").isNull() | (F.col(upd) > F.col("_stored_upd")))
+             .drop("_stored_upd"))
+    kept = stored.join(newer.select(rid), rid, "left_anti")
+    return kept.unionByName(newer.select(*[F.col(f"`{c}`") for c in cols]))

@@ -136,3 +136,8 @@ def site_league_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     sp = s.spec
     return R.site_league_table(s.current([sp.site_column, sp.satisfaction_column]),
                                s.table("sites"), sp)
+
+
+def approx_question_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = SurveyInputs(spark, tables_dir)
+    return R.approx_question_quantiles(s.current(s.rating_columns()), s.spec)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from surveyscope.operators import clusters as C
 from surveyscope.operators import samples as S
 from surveyscope.operators import verbatims as V
 from surveyscope.operators import words as W
@@ -158,3 +159,9 @@ def summary_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
 def summary_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = SurveyInputs(spark, tables_dir)
     return S.summary_prompts(S.summary_sample(_verbatims(s), s.spec), s.spec)
+
+
+def duplicate_response_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Responses linked through shared long answers, grouped into clusters."""
+    s = SurveyInputs(spark, tables_dir)
+    return C.duplicate_response_clusters(_verbatims(s), s.spec)

@@ -68,3 +68,8 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     if fs.exists(p):
         fs.delete(p, False)
     fs.rename(tmp, p)
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())

@@ -1,0 +1,114 @@
+"""Signed contributions of current versions, and report tables folded from them.
+
+``signed_versions`` turns a stream of raw response rows into a stream of
+contribution rows: when a response's newer version arrives, the stateful
+operator emits the old version's contribution with ``_sign = -1`` (if any) and
+the new one with ``_sign = +1``.  Copies and older versions arriving late emit
+nothing.  The state holds one small row per response in Spark's state store,
+so a micro-batch costs work in proportion to its own rows.
+
+``fold_stream`` sums signed contributions per report key in each micro-batch
+and adds them to the report table published by the previous micro-batch.
+Each micro-batch publishes a version named after its batch id; a batch that
+is replayed after a restart finds its version committed and only re-points
+to it, so nothing is applied twice.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from surveyscope.plans.publish import POINTER, publish_version, read_versioned
+from surveyscope.sources import storage
+from surveyscope.spec import SurveySpec
+
+SIGN = "_sign"
+EPOCH = "1970-01-01 00:00:00"
+
+
+def version_order(spec: SurveySpec) -> F.Column:
+    """``updated_at`` as microseconds since 1970 (wall clock), for the state."""
+    return F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"),
+                            F.col(spec.updated_column))
+
+
+def signed_versions(stream: DataFrame, spec: SurveySpec,
+                    contributions: Sequence[F.Column]) -> DataFrame:
+    """Signed contribution rows of each response's current version.
+
+    ``contributions`` are named column expressions over a raw response row;
+    they are what a version adds to the reports.
+    """
+    rid = spec.id_column
+    rows = stream.select(F.col(rid), version_order(spec).alias("_upd"), *contributions)
+    fields = [f for f in rows.schema.fields if f.name not in (rid, "_upd")]
+    names = [f.name for f in fields]
+    out_schema = T.StructType([T.StructField(SIGN, T.IntegerType())] + fields)
+    state_schema = T.StructType([T.StructField("_upd", T.LongType())] + fields)
+
+    def clean(v):
+        return None if v is None or (not isinstance(v, str) and pd.isna(v)) else v
+
+    def apply_versions(key: tuple, pdfs: Iterator[pd.DataFrame],
+                       state: GroupState) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(pdfs), ignore_index=True)
+        latest = pdf.loc[pdf["_upd"].idxmax()]
+        upd = int(latest["_upd"])
+        rows_out = []
+        if state.exists:
+            old = state.get
+            if upd <= old[0]:
+                return
+            rows_out.append((-1, *[clean(v) for v in old[1:]]))
+        new = tuple(clean(latest[n]) for n in names)
+        rows_out.append((1, *new))
+        state.update((upd, *new))
+        yield pd.DataFrame(rows_out, columns=[SIGN, *names])
+
+    return rows.groupBy(rid).applyInPandasWithState(
+        apply_versions, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
+
+
+def signed(c: F.Column) -> F.Column:
+    """A contribution multiplied by the row's sign."""
+    return F.col(SIGN) * c
+
+
+def fold_stream(contributions: DataFrame, root: str,
+                aggregate: Callable[[DataFrame], DataFrame], keys: Sequence[str],
+                trigger_once: bool = True):
+    """Start folding a contribution stream into the versioned table at ``root``.
+
+    ``aggregate`` turns one micro-batch of signed rows into per-key sums;
+    ``keys`` are its grouping columns (nulls allowed).  Returns the started
+    ``StreamingQuery``; with ``trigger_once`` it processes what is available
+    and stops.
+    """
+    root = root.rstrip("/")
+    measures: list[str] = []
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        version = f"b{batch_id:012d}"
+        if storage.is_committed(spark, f"{root}/{version}"):
+            storage.write_text(spark, f"{root}/{POINTER}", version)
+            return
+        delta = aggregate(batch)
+        measures[:] = [c for c in delta.columns if c not in keys]
+        previous = read_versioned(spark, root, delta.schema)
+        if previous is not None:
+            delta = (previous.unionByName(delta).groupBy(*keys)
+                     .agg(*[F.sum(m).alias(m) for m in measures]))
+        publish_version(delta, root, version)
+
+    writer = (contributions.writeStream.foreachBatch(fold)
+              .option("checkpointLocation", f"{root}/_checkpoint"))
+    if trigger_once:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
