@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from surveyscope.operators import clusters as C
 from surveyscope.operators import samples as S
+from surveyscope.operators import sentiment_model as SM
 from surveyscope.operators import verbatims as V
 from surveyscope.operators import words as W
 from surveyscope.plans.inputs import SurveyInputs
@@ -165,3 +166,9 @@ def duplicate_response_clusters(spark: SparkSession, tables_dir: str) -> DataFra
     """Responses linked through shared long answers, grouped into clusters."""
     s = SurveyInputs(spark, tables_dir)
     return C.duplicate_response_clusters(_verbatims(s), s.spec)
+
+
+def sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted sentiment of every verbatim whose sentiment is missing or unknown."""
+    s = SurveyInputs(spark, tables_dir)
+    return SM.sentiment_model(_verbatims(s), s.spec)
