@@ -59,13 +59,50 @@ def lower_text(c: Column | str) -> Column:
     return F.lower(F.coalesce(_col(c).cast("string"), F.lit("")))
 
 
+def sql_string(text: str) -> str:
+    """A Spark SQL string literal holding ``text`` exactly."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_name(name: str) -> str:
+    """A quoted Spark SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def contains_keyword(lowered: Column, keyword: str) -> Column:
     """Plain substring test of one keyword in already lower-cased text."""
     return lowered.contains(F.lit(keyword))
 
 
-def theme_match(lowered: Column, theme: Theme) -> Column:
-    """True when the lower-cased text contains at least one keyword of the theme."""
+# Large generated expressions (a test per keyword, per theme, per channel) are
+# written as SQL text and parsed once on the JVM side, instead of being built
+# node by node through the Python-to-JVM bridge.
+
+def keyword_sql(lowered: str, keyword: str) -> str:
+    return f"contains({sql_name(lowered)}, {sql_string(keyword)})"
+
+
+def theme_match_sql(lowered: str, theme: Theme) -> str:
+    """SQL: the lower-cased text column contains at least one keyword of the theme."""
+    if not theme.keywords:
+        return "false"
+    return "(" + " OR ".join(keyword_sql(lowered, k) for k in theme.keywords) + ")"
+
+
+def theme_relevance_sql(lowered: str, theme: Theme) -> str:
+    """SQL: number of the theme's distinct keywords contained in the text."""
+    if not theme.keywords:
+        return "0"
+    return "(" + " + ".join(f"CAST({keyword_sql(lowered, k)} AS INT)" for k in theme.keywords) + ")"
+
+
+def theme_match(lowered: Column | str, theme: Theme) -> Column:
+    """True when the lower-cased text contains at least one keyword of the theme.
+
+    ``lowered`` is a column of lower-cased text, or the name of one.
+    """
+    if isinstance(lowered, str):
+        return F.expr(theme_match_sql(lowered, theme))
     if not theme.keywords:
         return F.lit(False)
     cond = None
@@ -75,8 +112,10 @@ def theme_match(lowered: Column, theme: Theme) -> Column:
     return cond
 
 
-def theme_relevance(lowered: Column, theme: Theme) -> Column:
+def theme_relevance(lowered: Column | str, theme: Theme) -> Column:
     """Number of the theme's distinct keywords present in the text."""
+    if isinstance(lowered, str):
+        return F.expr(theme_relevance_sql(lowered, theme))
     if not theme.keywords:
         return F.lit(0)
     total = None
@@ -86,25 +125,28 @@ def theme_relevance(lowered: Column, theme: Theme) -> Column:
     return total
 
 
-def theme_candidates(lowered: Column, spec: SurveySpec) -> Column:
+def theme_candidates(lowered: str, spec: SurveySpec) -> Column:
     """Array of ``struct(theme, relevance)`` for every theme, matched or not.
 
-    Explode it and keep ``relevance > 0`` to get the matched themes; this
-    avoids lambda functions, so the whole expression is code-generated.
+    ``lowered`` names a column of lower-cased text.  Explode the array and
+    keep ``relevance > 0`` to get the matched themes; there is no lambda
+    function, so the whole expression is code-generated.
     """
     if not spec.themes:
         return F.array().cast("array<struct<theme:string,relevance:int>>")
-    return F.array(*[
-        F.struct(F.lit(t.name).alias("theme"), theme_relevance(lowered, t).alias("relevance"))
-        for t in spec.themes
-    ])
+    items = ", ".join(
+        f"named_struct('theme', {sql_string(t.name)}, 'relevance', {theme_relevance_sql(lowered, t)})"
+        for t in spec.themes)
+    return F.expr(f"array({items})")
 
 
-def matched_theme_names(lowered: Column, spec: SurveySpec) -> Column:
+def matched_theme_names(lowered: str, spec: SurveySpec) -> Column:
     """Array holding each matched theme's name and null for the others."""
     if not spec.themes:
         return F.array().cast("array<string>")
-    return F.array(*[F.when(theme_match(lowered, t), F.lit(t.name)) for t in spec.themes])
+    items = ", ".join(f"CASE WHEN {theme_match_sql(lowered, t)} THEN {sql_string(t.name)} END"
+                      for t in spec.themes)
+    return F.expr(f"array({items})")
 
 
 def word_tokens(c: Column | str) -> Column:

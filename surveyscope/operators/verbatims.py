@@ -26,7 +26,11 @@ from surveyscope.functions.expressions import (
     theme_candidates,
     month_of,
     parse_number,
+    keyword_sql,
+    sql_name,
+    sql_string,
     theme_match,
+    theme_match_sql,
 )
 from surveyscope.operators.slices import aggregate_by_region_slices
 from surveyscope.sources.tables import is_absent
@@ -71,7 +75,7 @@ def explode_themes(verbatims: DataFrame, spec: SurveySpec) -> DataFrame:
     filter that would evaluate every keyword test a second time.
     """
     lowered = verbatims.withColumn("_lt", lower_text("text"))
-    rows = lowered.withColumn("_tc", F.explode_outer(theme_candidates(F.col("_lt"), spec))).drop("_lt")
+    rows = lowered.withColumn("_tc", F.explode_outer(theme_candidates("_lt", spec))).drop("_lt")
     return (rows.where(F.col("_tc.relevance") > 0)
             .withColumn("theme", F.col("_tc.theme"))
             .withColumn("relevance", F.col("_tc.relevance").cast("int"))
@@ -81,7 +85,7 @@ def explode_themes(verbatims: DataFrame, spec: SurveySpec) -> DataFrame:
 def with_theme_names(verbatims: DataFrame, spec: SurveySpec) -> DataFrame:
     """Adds ``_themes``: matched theme names, null for unmatched themes."""
     lowered = verbatims.withColumn("_lt", lower_text("text"))
-    return lowered.withColumn("_themes", matched_theme_names(F.col("_lt"), spec)).drop("_lt")
+    return lowered.withColumn("_themes", matched_theme_names("_lt", spec)).drop("_lt")
 
 
 def theme_tagging(verbatims: DataFrame, spec: SurveySpec) -> DataFrame:
@@ -97,11 +101,9 @@ def keyword_relevance(verbatims: DataFrame, spec: SurveySpec) -> DataFrame:
 
 def untagged_verbatims(verbatims: DataFrame, spec: SurveySpec) -> DataFrame:
     """Non-blank verbatims that match no theme."""
-    lt = lower_text("text")
-    any_theme = F.lit(False)
-    for t in spec.themes:
-        any_theme = any_theme | theme_match(lt, t)
-    return (verbatims.where(~is_blank(F.col("text")) & ~any_theme)
+    lowered = verbatims.withColumn("_lt", lower_text("text"))
+    any_theme = F.expr(" OR ".join(["false"] + [theme_match_sql("_lt", t) for t in spec.themes]))
+    return (lowered.where(~is_blank(F.col("text")) & ~any_theme)
             .select(spec.id_column, "channel", spec.region_column, "text", "sentiment"))
 
 
@@ -207,6 +209,15 @@ def _keys(spec: SurveySpec, keys: dict[str, Column] | None) -> dict[str, Column]
     return {spec.region_column: F.col(spec.region_column)} if keys is None else keys
 
 
+def _cells(items: list[str]) -> Column:
+    """``inline`` over an array of named structs given as SQL text."""
+    return F.expr("inline(array(" + ", ".join(items) + "))")
+
+
+def _count_if(cond_sql: str, name: str) -> Column:
+    return F.expr(f"count_if({cond_sql}) AS {sql_name(name)}")
+
+
 def theme_mentions(current: DataFrame, spec: SurveySpec,
                    keys: dict[str, Column] | None = None,
                    with_text_counts: bool = False) -> DataFrame:
@@ -216,66 +227,67 @@ def theme_mentions(current: DataFrame, spec: SurveySpec,
     cell also counts the group's responses with non-blank channel text.
     """
     frame = _text_frame(current, spec, _keys(spec, keys))
-    flags = []
-    aggs = []
+    key_names = list(_keys(spec, keys).keys())
+    flags, aggs = [], []
     for ci, _ in enumerate(spec.channels):
         for ti, t in enumerate(spec.themes):
-            flags.append(theme_match(F.col(f"_lt{ci}"), t).alias(f"_f{ci}_{ti}"))
-            aggs.append(F.count_if(F.col(f"_f{ci}_{ti}")).alias(f"_m{ci}_{ti}"))
+            flags.append(f"{theme_match_sql(f'_lt{ci}', t)} AS _f{ci}_{ti}")
+            aggs.append(_count_if(f"_f{ci}_{ti}", f"_m{ci}_{ti}"))
         if with_text_counts:
-            flags.append((F.col(f"_t{ci}").isNotNull() & ~is_blank(F.col(f"_t{ci}"))).alias(f"_b{ci}"))
-            aggs.append(F.count_if(F.col(f"_b{ci}")).alias(f"_nt{ci}"))
-    key_names = list(_keys(spec, keys).keys())
-    flagged = frame.select(*key_names, *flags)
+            flags.append(f"(_t{ci} IS NOT NULL AND NOT _t{ci} RLIKE {sql_string('(?U)' + BLANK_PATTERN)})"
+                         f" AS _b{ci}")
+            aggs.append(_count_if(f"_b{ci}", f"_nt{ci}"))
+    flagged = frame.selectExpr(*[sql_name(k) for k in key_names], *flags)
     wide, names = _grouped(flagged, spec, None if keys is None else key_names, aggs)
     cells = []
     for ci, c in enumerate(spec.channels):
         for ti, t in enumerate(spec.themes):
-            fields = [F.lit(t.name).alias("theme"), F.lit(c.name).alias("channel"),
-                      F.col(f"_m{ci}_{ti}").alias("mentions")]
-            if with_text_counts:
-                fields.append(F.col(f"_nt{ci}").alias("n_texts"))
-            cells.append(F.struct(*fields))
+            extra = f", 'n_texts', _nt{ci}" if with_text_counts else ""
+            cells.append(f"named_struct('theme', {sql_string(t.name)}, 'channel', {sql_string(c.name)}, "
+                         f"'mentions', _m{ci}_{ti}{extra})")
     out_cols = ["theme", "channel", "mentions"] + (["n_texts"] if with_text_counts else [])
-    return wide.select(*names, F.inline(F.array(*cells))).select(*names, *out_cols)
+    return wide.select(*names, _cells(cells)).select(*names, *out_cols)
+
+
+def _in_list(values: list[str]) -> str:
+    return "(" + ", ".join(sql_string(v) for v in values) + ")"
 
 
 def sentiment_shares(current: DataFrame, spec: SurveySpec) -> DataFrame:
     """Whole-number positive, negative and mixed shares per slice, channel and theme."""
     frame = _text_frame(current, spec, _keys(spec, None), sentiments=True)
     groups = {p: spec.polarity_values(p) for p in ("positive", "negative", "mixed")}
+    region = spec.region_column
     flags, aggs = [], []
     for ci, _ in enumerate(spec.channels):
-        s = F.col(f"_s{ci}")
         for p, values in groups.items():
-            flags.append((s.isin(*values) if values else F.lit(False)).alias(f"_p{ci}_{p}"))
+            cond = f"_s{ci} IN {_in_list(values)}" if values else "false"
+            flags.append(f"coalesce({cond}, false) AS _p{ci}_{p}")
         for ti, t in enumerate(spec.themes):
-            m = theme_match(F.col(f"_lt{ci}"), t)
-            flags.append(m.alias(f"_f{ci}_{ti}"))
-    region = spec.region_column
-    flagged = frame.select(region, *[F.col(f"_s{ci}") for ci in range(len(spec.channels))], *flags)
+            flags.append(f"{theme_match_sql(f'_lt{ci}', t)} AS _f{ci}_{ti}")
+    flagged = frame.selectExpr(sql_name(region), *[f"_s{ci}" for ci in range(len(spec.channels))],
+                               *flags)
     for ci, _ in enumerate(spec.channels):
         for ti, _ in enumerate(spec.themes):
-            m = F.col(f"_f{ci}_{ti}")
-            aggs.append(F.count_if(m & F.col(f"_s{ci}").isNotNull()).alias(f"_l{ci}_{ti}"))
+            aggs.append(_count_if(f"_f{ci}_{ti} AND _s{ci} IS NOT NULL", f"_l{ci}_{ti}"))
             for p in groups:
-                aggs.append(F.count_if(m & F.col(f"_p{ci}_{p}")).alias(f"_{p}{ci}_{ti}"))
+                aggs.append(_count_if(f"_f{ci}_{ti} AND _p{ci}_{p}", f"_{p}{ci}_{ti}"))
     wide, names = _grouped(flagged, spec, None, aggs)
 
-    def pct(n: Column, total: Column) -> Column:
-        return F.when(total > 0, F.rint((n / total) * F.lit(100.0))).otherwise(F.lit(0)).cast("int")
+    def pct(n: str, total: str) -> str:
+        return f"CAST(CASE WHEN {total} > 0 THEN rint(({n} / {total}) * 100.0) ELSE 0 END AS INT)"
 
     cells = []
     for ci, c in enumerate(spec.channels):
         for ti, t in enumerate(spec.themes):
-            total = F.col(f"_l{ci}_{ti}")
-            cells.append(F.struct(
-                F.lit(c.name).alias("channel"), F.lit(t.name).alias("theme"),
-                total.alias("n_labelled"),
-                pct(F.col(f"_positive{ci}_{ti}"), total).alias("positive_pct"),
-                pct(F.col(f"_negative{ci}_{ti}"), total).alias("negative_pct"),
-                pct(F.col(f"_mixed{ci}_{ti}"), total).alias("mixed_pct")))
-    return (wide.select(*names, F.inline(F.array(*cells)))
+            total = f"_l{ci}_{ti}"
+            cells.append(
+                f"named_struct('channel', {sql_string(c.name)}, 'theme', {sql_string(t.name)}, "
+                f"'n_labelled', {total}, "
+                f"'positive_pct', {pct(f'_positive{ci}_{ti}', total)}, "
+                f"'negative_pct', {pct(f'_negative{ci}_{ti}', total)}, "
+                f"'mixed_pct', {pct(f'_mixed{ci}_{ti}', total)})")
+    return (wide.select(*names, _cells(cells))
             .select(*names, "channel", "theme", "n_labelled", "positive_pct", "negative_pct",
                     "mixed_pct"))
 
@@ -284,28 +296,27 @@ def slice_report(current: DataFrame, spec: SurveySpec) -> DataFrame:
     """Verbatim count of every verbatim slice, zero slices and roll-ups included."""
     frame = _text_frame(current, spec, _keys(spec, None), sentiments=True)
     options = [None] + [s.value for s in spec.sentiments]
-    flags, aggs = [], []
     region = spec.region_column
+    flags, aggs = [], []
     for ci, _ in enumerate(spec.channels):
         for ti, t in enumerate(spec.themes):
-            flags.append((F.col(f"_t{ci}").isNotNull() & theme_match(F.col(f"_lt{ci}"), t))
-                         .alias(f"_f{ci}_{ti}"))
-    flagged = frame.select(region, *[F.col(f"_s{ci}") for ci in range(len(spec.channels))], *flags)
+            flags.append(f"(_t{ci} IS NOT NULL AND {theme_match_sql(f'_lt{ci}', t)}) AS _f{ci}_{ti}")
+    flagged = frame.selectExpr(sql_name(region), *[f"_s{ci}" for ci in range(len(spec.channels))],
+                               *flags)
     for ci, _ in enumerate(spec.channels):
         for ti, _ in enumerate(spec.themes):
-            m = F.col(f"_f{ci}_{ti}")
             for oi, opt in enumerate(options):
-                cond = m if opt is None else (m & (F.col(f"_s{ci}") == F.lit(opt)))
-                aggs.append(F.count_if(cond).alias(f"_n{ci}_{ti}_{oi}"))
+                cond = f"_f{ci}_{ti}" if opt is None else f"_f{ci}_{ti} AND _s{ci} = {sql_string(opt)}"
+                aggs.append(_count_if(cond, f"_n{ci}_{ti}_{oi}"))
     wide, names = _grouped(flagged, spec, None, aggs)
     cells = []
     for ci, c in enumerate(spec.channels):
         for ti, t in enumerate(spec.themes):
             for oi, opt in enumerate(options):
-                cells.append(F.struct(F.lit(c.name).alias("channel"), F.lit(t.name).alias("theme"),
-                                      F.lit(opt).cast("string").alias("sentiment"),
-                                      F.col(f"_n{ci}_{ti}_{oi}").alias("n_verbatims")))
-    return (wide.select(*names, F.inline(F.array(*cells)))
+                value = "CAST(NULL AS STRING)" if opt is None else sql_string(opt)
+                cells.append(f"named_struct('channel', {sql_string(c.name)}, 'theme', {sql_string(t.name)}, "
+                             f"'sentiment', {value}, 'n_verbatims', _n{ci}_{ti}_{oi})")
+    return (wide.select(*names, _cells(cells))
             .select(*names, "channel", "theme", "sentiment", "n_verbatims"))
 
 
@@ -317,18 +328,19 @@ def keyword_hits(current: DataFrame, spec: SurveySpec) -> DataFrame:
     flags, aggs = [], []
     for ci, _ in enumerate(spec.channels):
         for ki, kw in enumerate(keywords):
-            flags.append(contains_keyword(F.col(f"_lt{ci}"), kw).alias(f"_k{ci}_{ki}"))
-            aggs.append(F.count_if(F.col(f"_k{ci}_{ki}")).alias(f"_h{ci}_{ki}"))
-    wide, names = _grouped(frame.select(region, *flags), spec, None, aggs)
+            flags.append(f"{keyword_sql(f'_lt{ci}', kw)} AS _k{ci}_{ki}")
+            aggs.append(_count_if(f"_k{ci}_{ki}", f"_h{ci}_{ki}"))
+    wide, names = _grouped(frame.selectExpr(sql_name(region), *flags), spec, None, aggs)
     index = {kw: i for i, kw in enumerate(keywords)}
-    cells = []
-    for ci, c in enumerate(spec.channels):
-        for t in spec.themes:
-            for kw in t.keywords:
-                cells.append(F.struct(F.lit(c.name).alias("channel"), F.lit(t.name).alias("theme"),
-                                      F.lit(kw).alias("keyword"),
-                                      F.col(f"_h{ci}_{index[kw]}").alias("hits")))
-    return (wide.select(*names, F.inline(F.array(*cells)))
+    cells = [f"named_struct('channel', {sql_string(c.name)}, 'theme', {sql_string(t.name)}, "
+             f"'keyword', {sql_string(kw)}, 'hits', _h{ci}_{index[kw]})"
+             for ci, c in enumerate(spec.channels) for t in spec.themes for kw in t.keywords]
+    if not cells:
+        return wide.select(*names, F.lit(None).cast("string").alias("channel"),
+                           F.lit(None).cast("string").alias("theme"),
+                           F.lit(None).cast("string").alias("keyword"),
+                           F.lit(0).cast("long").alias("hits")).where(F.lit(False))
+    return (wide.select(*names, _cells(cells))
             .select(*names, "channel", "theme", "keyword", "hits"))
 
 
@@ -337,28 +349,21 @@ def theme_cooccurrence(current: DataFrame, spec: SurveySpec) -> DataFrame:
     frame = _text_frame(current, spec, _keys(spec, None))
     region = spec.region_column
     themes = sorted(spec.themes, key=lambda t: t.name)
-    flags, aggs, pairs = [], [], []
-    for ci, _ in enumerate(spec.channels):
-        for ti, t in enumerate(themes):
-            flags.append(theme_match(F.col(f"_lt{ci}"), t).alias(f"_f{ci}_{ti}"))
-    for a in range(len(themes)):
-        for b in range(a + 1, len(themes)):
-            pairs.append((a, b))
-    for ci, _ in enumerate(spec.channels):
-        for a, b in pairs:
-            aggs.append(F.count_if(F.col(f"_f{ci}_{a}") & F.col(f"_f{ci}_{b}"))
-                        .alias(f"_c{ci}_{a}_{b}"))
-    if not aggs:
+    pairs = [(a, b) for a in range(len(themes)) for b in range(a + 1, len(themes))]
+    if not pairs:
         return frame.select(region, F.lit(None).cast("string").alias("channel"),
                             F.lit(None).cast("string").alias("theme_a"),
                             F.lit(None).cast("string").alias("theme_b"),
                             F.lit(0).cast("long").alias("n_both")).where(F.lit(False))
-    wide, names = _grouped(frame.select(region, *flags), spec, None, aggs)
-    cells = [F.struct(F.lit(c.name).alias("channel"), F.lit(themes[a].name).alias("theme_a"),
-                      F.lit(themes[b].name).alias("theme_b"),
-                      F.col(f"_c{ci}_{a}_{b}").alias("n_both"))
+    flags = [f"{theme_match_sql(f'_lt{ci}', t)} AS _f{ci}_{ti}"
+             for ci in range(len(spec.channels)) for ti, t in enumerate(themes)]
+    aggs = [_count_if(f"_f{ci}_{a} AND _f{ci}_{b}", f"_c{ci}_{a}_{b}")
+            for ci in range(len(spec.channels)) for a, b in pairs]
+    wide, names = _grouped(frame.selectExpr(sql_name(region), *flags), spec, None, aggs)
+    cells = [f"named_struct('channel', {sql_string(c.name)}, 'theme_a', {sql_string(themes[a].name)}, "
+             f"'theme_b', {sql_string(themes[b].name)}, 'n_both', _c{ci}_{a}_{b})"
              for ci, c in enumerate(spec.channels) for a, b in pairs]
-    return (wide.select(*names, F.inline(F.array(*cells)))
+    return (wide.select(*names, _cells(cells))
             .select(*names, "channel", "theme_a", "theme_b", "n_both"))
 
 

@@ -8,8 +8,37 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from surveyscope.operators.responses import current_responses
-from surveyscope.sources.tables import read_responses, read_table
-from surveyscope.spec import SurveySpec, load_spec
+from surveyscope.sources.tables import read_responses, read_table, table_path
+from surveyscope.spec import CONFIG_TABLES, SurveySpec, load_spec
+
+# Specs already read in this process, keyed by application, folder and the
+# size and modification time of every configuration file, so a changed
+# configuration is read again.
+_SPECS: dict[tuple, SurveySpec] = {}
+
+
+def _config_stamp(spark: SparkSession, tables_dir: str) -> tuple:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    stamp = []
+    for name in CONFIG_TABLES:
+        p = jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
+        fs = p.getFileSystem(conf)
+        total, latest = 0, 0
+        for st in fs.listStatus(p):
+            total += st.getLen()
+            latest = max(latest, st.getModificationTime())
+        stamp.append((name, total, latest))
+    return tuple(stamp)
+
+
+def cached_spec(spark: SparkSession, tables_dir: str) -> SurveySpec:
+    """``load_spec`` once per configuration state of ``tables_dir``."""
+    key = (spark.sparkContext.applicationId, tables_dir, _config_stamp(spark, tables_dir))
+    spec = _SPECS.get(key)
+    if spec is None:
+        spec = _SPECS[key] = load_spec(spark, tables_dir)
+    return spec
 
 
 class SurveyInputs:
@@ -21,7 +50,7 @@ class SurveyInputs:
 
     @cached_property
     def spec(self) -> SurveySpec:
-        return load_spec(self.spark, self.tables_dir)
+        return cached_spec(self.spark, self.tables_dir)
 
     @cached_property
     def raw(self) -> DataFrame:
