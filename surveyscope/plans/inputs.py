@@ -71,9 +71,16 @@ class SurveyInputs:
                 s.satisfaction_column, s.nps_column, s.confidence_column]
         return base + [q for q in qs if q not in base]
 
-    def text_columns(self) -> list[str]:
+    def headline_columns(self, *extra: str) -> list[str]:
+        """Columns of the three headline means, the region and ``extra`` columns."""
         s = self.spec
-        cols = [s.region_column, s.site_column, s.submitted_column]
+        cols = [s.region_column, *extra, s.satisfaction_column, s.nps_column, s.confidence_column]
+        return [c for c in dict.fromkeys(cols) if c in self.raw.columns]
+
+    def text_columns(self, *extra: str) -> list[str]:
+        """Region, the channels' text and sentiment columns, and ``extra`` columns."""
+        s = self.spec
+        cols = [s.region_column, *extra]
         for c in s.channels:
             cols += [c.text_column, c.sentiment_column]
         return [c for c in dict.fromkeys(cols) if c in self.raw.columns]

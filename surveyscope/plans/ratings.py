@@ -37,22 +37,23 @@ def answers_long(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def headline_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = SurveyInputs(spark, tables_dir)
-    return R.headline_kpis(s.current(s.rating_columns()), s.spec)
+    return R.headline_kpis(s.current(s.headline_columns()), s.spec)
 
 
 def headline_kpis_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = SurveyInputs(spark, tables_dir)
-    return R.headline_kpis_by_site(s.current(s.rating_columns()), s.table("sites"), s.spec)
+    return R.headline_kpis_by_site(s.current(s.headline_columns(s.spec.site_column)),
+                                   s.table("sites"), s.spec)
 
 
 def headline_kpis_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = SurveyInputs(spark, tables_dir)
-    return R.headline_kpis_by_month(s.current(s.rating_columns()), s.spec)
+    return R.headline_kpis_by_month(s.current(s.headline_columns(s.spec.submitted_column)), s.spec)
 
 
 def headline_kpis_by_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = SurveyInputs(spark, tables_dir)
-    return R.headline_kpis_by_mode(s.current(s.rating_columns()), s.spec)
+    return R.headline_kpis_by_mode(s.current(s.headline_columns(s.spec.mode_column)), s.spec)
 
 
 def question_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

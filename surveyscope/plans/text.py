@@ -14,7 +14,7 @@ from surveyscope.sources.tables import is_absent
 
 
 def _verbatims(s: SurveyInputs, extra: tuple[str, ...] = ()) -> DataFrame:
-    return V.verbatims_long(s.current(s.text_columns()), s.spec, extra=extra)
+    return V.verbatims_long(s.current(s.text_columns(*extra)), s.spec, extra=extra)
 
 
 def verbatims_long(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,12 +67,12 @@ def theme_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def theme_mentions_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = SurveyInputs(spark, tables_dir)
-    return V.theme_mentions_by_site(s.current(s.text_columns()), s.spec)
+    return V.theme_mentions_by_site(s.current(s.text_columns(s.spec.site_column)), s.spec)
 
 
 def theme_mentions_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = SurveyInputs(spark, tables_dir)
-    return V.theme_mentions_by_month(s.current(s.text_columns()), s.spec)
+    return V.theme_mentions_by_month(s.current(s.text_columns(s.spec.submitted_column)), s.spec)
 
 
 def sentiment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
