@@ -443,3 +443,24 @@ def approx_question_quantiles(current: DataFrame, spec: SurveySpec,
         for i, q in enumerate(qs)])
     return (wide.select(region, F.inline(F.filter(items, lambda s: s["_valid"])))
             .select(region, "question", "n_answers", "p10", "p50", "p90"))
+
+
+def question_themes(stats: DataFrame, spec: SurveySpec) -> DataFrame:
+    """Question statistics joined to their themes (a question may sit in two).
+
+    The question-to-theme map comes from the configuration, so it is a
+    literal array exploded next to each row rather than a join.
+    """
+    pairs: dict[str, list] = {}
+    for t in spec.themes:
+        for q in t.questions:
+            pairs.setdefault(q.name, []).append(
+                F.struct(F.lit(t.name).alias("theme"), F.lit(q.order).alias("question_order")))
+    if not pairs:
+        return stats.select(*stats.columns, F.lit(None).cast("string").alias("theme"),
+                            F.lit(None).cast("int").alias("question_order")).where(F.lit(False))
+    mapping = F.create_map(*[x for name, items in pairs.items()
+                             for x in (F.lit(name), F.array(*items))])
+    region = spec.region_column
+    return (stats.select("*", F.inline_outer(F.element_at(mapping, F.col("question"))))
+            .select(region, "theme", "question", "question_order", "n_answers", "mean_raw", "mean"))

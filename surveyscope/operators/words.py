@@ -26,23 +26,30 @@ from surveyscope.spec import SurveySpec
 SLICE_KEYS = ["region", "channel", "theme", "sentiment"]
 
 
-def _content(word, spec: SurveySpec):
+def _content(word, spec: SurveySpec, stop_words: bool = True):
     cond = word.rlike(CONTENT_WORD_PATTERN)
-    if spec.stop_words:
+    if stop_words and spec.stop_words:
         cond = cond & ~word.isin(*spec.stop_words)
     return cond
 
 
-def tokens(verbatims: DataFrame, spec: SurveySpec, *extra: str) -> DataFrame:
+def tokens(verbatims: DataFrame, spec: SurveySpec, *extra: str,
+           drop_stop_words: bool = True) -> DataFrame:
     """Content-word occurrences of each verbatim with their 1-based position."""
     rid = spec.id_column
     toks = verbatims.select(rid, "channel", *extra,
                             F.posexplode_outer(word_tokens("text")).alias("_pos", "word"))
-    return (toks.where(_content(F.col("word"), spec))
+    return (toks.where(_content(F.col("word"), spec, drop_stop_words))
             .select(rid, "channel", (F.col("_pos") + 1).cast("int").alias("position"), "word",
                     *extra))
 
 
+def words(verbatims: DataFrame, spec: SurveySpec) -> DataFrame:
+    """Every word of at least four letters a to z, stop words included."""
+    return tokens(verbatims, spec, drop_stop_words=False).select(
+        spec.id_column, "channel", "position", "word")
+
+
 def text_tokens(verbatims: DataFrame, spec: SurveySpec) -> DataFrame:
     """One row per content-word occurrence: response, channel, position, word."""
     return tokens(verbatims, spec).select(spec.id_column, "channel", "position", "word")

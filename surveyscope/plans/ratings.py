@@ -142,3 +142,16 @@ def site_league_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_question_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = SurveyInputs(spark, tables_dir)
     return R.approx_question_quantiles(s.current(s.rating_columns()), s.spec)
+
+
+def score_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rounded score and performance band of every theme in every region slice."""
+    s = SurveyInputs(spark, tables_dir)
+    return R.theme_scorecard(s.current(s.rating_columns()), s.spec).select(
+        s.spec.region_column, "theme", "score", "band")
+
+
+def question_theme_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid questions of every region slice next to the themes they belong to."""
+    s = SurveyInputs(spark, tables_dir)
+    return R.question_themes(R.question_stats(s.current(s.rating_columns()), s.spec), s.spec)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from surveyscope.operators import clusters as C
 from surveyscope.operators import samples as S
 from surveyscope.operators import sentiment_model as SM
 from surveyscope.operators import verbatims as V
 from surveyscope.operators import words as W
+from surveyscope.functions.expressions import lower_text
 from surveyscope.plans.inputs import SurveyInputs
 from surveyscope.sources.tables import is_absent
 
@@ -172,3 +174,54 @@ def sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted sentiment of every verbatim whose sentiment is missing or unknown."""
     s = SurveyInputs(spark, tables_dir)
     return SM.sentiment_model(_verbatims(s), s.spec)
+
+
+def channel_select(spark: SparkSession, tables_dir: str, channel: str = "experience") -> DataFrame:
+    """The text and sentiment of one channel for every current response.
+
+    An unknown channel name falls back to the first configured channel.
+    """
+    s = SurveyInputs(spark, tables_dir)
+    ch = s.spec.channel(channel) or s.spec.channels[0]
+    return (s.current([s.spec.region_column, ch.text_column, ch.sentiment_column])
+            .select(s.spec.id_column, s.spec.region_column,
+                    F.col(f"`{ch.text_column}`").alias("text"),
+                    F.col(f"`{ch.sentiment_column}`").alias("sentiment")))
+
+
+def theme_filter(spark: SparkSession, tables_dir: str, theme: str = "2. Freedom of movement",
+                 channel: str = "experience") -> DataFrame:
+    """Verbatims of one channel whose text matches one theme (an unknown theme keeps all)."""
+    s = SurveyInputs(spark, tables_dir)
+    return V.verbatim_slice(_verbatims(s), s.spec, theme, channel, None, None)
+
+
+def sentiment_filter(spark: SparkSession, tables_dir: str, sentiment_label: str = "Positif",
+                     channel: str = "experience") -> DataFrame:
+    """Verbatims of one channel with the sentiment behind one display label."""
+    s = SurveyInputs(spark, tables_dir)
+    ch = s.spec.channel(channel) or s.spec.channels[0]
+    return V.verbatim_slice(_verbatims(s), s.spec, None, ch.name, None, sentiment_label,
+                            sentiment_absent=is_absent(s.raw, ch.sentiment_column))
+
+
+def region_filter(spark: SparkSession, tables_dir: str, region: str = "DR Paris Centre") -> DataFrame:
+    """Current responses of one region; the filter is skipped when the table has no region."""
+    s = SurveyInputs(spark, tables_dir)
+    current = s.current()
+    if region in (None, "all") or is_absent(s.raw, s.spec.region_column):
+        return current
+    return current.where(F.col(s.spec.region_column) == F.lit(region))
+
+
+def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every word of four or more letters a to z in every verbatim, stop words kept."""
+    s = SurveyInputs(spark, tables_dir)
+    return W.words(_verbatims(s), s.spec)
+
+
+def text_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lower-cased text of every verbatim (null read as empty), as matched against keywords."""
+    s = SurveyInputs(spark, tables_dir)
+    return _verbatims(s).select(s.spec.id_column, "channel",
+                                lower_text(F.col("text")).alias("normalized_text"))
