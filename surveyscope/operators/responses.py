@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surveyscope.functions.expressions import likert_score, parse_number
-from surveyscope.sources.tables import RESPONSE_COLUMNS
 from surveyscope.spec import SurveySpec
 
 VERSION_COUNT = "n_versions"
@@ -103,15 +102,6 @@ def rating_value(spec: SurveySpec, question) -> Column:
     return F.nanvl(F.col(f"`{question.name}`").cast("double"), F.lit(None).cast("double"))
 
 
-def rating_frame(current: DataFrame, spec: SurveySpec, keys: Sequence[Column | str]) -> DataFrame:
-    """``keys`` plus one double column per answered question that is a column.
-
-    The column names are the question names; Likert questions hold scores.
-    """
-    qs = spec.questions(current.columns)
-    return current.select(*keys, *[rating_value(spec, q).alias(q.name) for q in qs])
-
-
 def answers_long(current: DataFrame, spec: SurveySpec) -> DataFrame:
     """One row per (response, question) with a non-null answer."""
     qs = spec.questions(current.columns)
@@ -126,15 +116,6 @@ def answers_long(current: DataFrame, spec: SurveySpec) -> DataFrame:
             .where(F.col("value").isNotNull()))
 
 
-def response_columns(spec: SurveySpec, df: DataFrame) -> list[str]:
-    """The survey columns of ``df`` in table order (count columns left out)."""
-    return [c for c in df.columns if c not in (VERSION_COUNT, ROW_COUNT)]
-
-
-def default_columns() -> list[str]:
-    return list(RESPONSE_COLUMNS)
-
-
 def merge_current(stored: DataFrame, batch: DataFrame, spec: SurveySpec) -> DataFrame:
     """Upsert a batch of raw rows into a current-response table.
 

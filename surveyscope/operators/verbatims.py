@@ -33,7 +33,6 @@ from surveyscope.functions.expressions import (
     theme_match_sql,
 )
 from surveyscope.operators.slices import aggregate_by_region_slices
-from surveyscope.sources.tables import is_absent
 from surveyscope.spec import SurveySpec
 
 BLANK_PATTERN = r"^\s*$"
@@ -448,7 +447,3 @@ def sentiment_rating_profile(current: DataFrame, spec: SurveySpec) -> DataFrame:
     return v.groupBy("channel", "sentiment").agg(
         F.count(F.lit(1)).alias("n_verbatims"), F.avg("_sat").alias("sat_mean"),
         F.avg("_nps").alias("nps_mean"))
-
-
-def region_filter_absent(df: DataFrame, spec: SurveySpec) -> bool:
-    return is_absent(df, spec.region_column)
