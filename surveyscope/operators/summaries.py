@@ -66,19 +66,24 @@ def slice_summaries(prompts: DataFrame, model: Model, max_tokens: int = MAX_OUTP
 
 
 def slice_key(df: DataFrame) -> DataFrame:
-    """Adds ``slice_key``: a stable hash of the slice's four key values (nulls included)."""
+    """Adds ``slice_key``: a stable hash of the slice's key values and its prompt.
+
+    A slice whose prompt changed (new answers arrived) gets a new key, so its
+    summary is written again; an unchanged slice keeps its stored summary.
+    """
     parts = [F.coalesce(F.concat(F.lit("="), F.col(k).cast("string")), F.lit("-")) for k in SLICE_KEYS]
-    return df.withColumn("slice_key", F.sha2(F.concat_ws("\u0001", *parts), 256))
+    return df.withColumn("slice_key", F.sha2(F.concat_ws("\u0001", *parts, F.col("prompt")), 256))
 
 
 def summary_run(prompts: DataFrame, model: Model, root: str, chunk_size: int = 200,
                 max_tokens: int = MAX_OUTPUT_TOKENS) -> DataFrame:
     """Summarise every slice and store the results below ``root``, resumably.
 
-    Slices already stored are skipped.  The rest are processed in chunks of
-    about ``chunk_size`` slices; each chunk is one committed write, so a stop
-    loses at most the chunk in progress and a rerun repeats no finished call.
-    Returns every stored summary.
+    Slices already stored with the same prompt are skipped.  The rest are
+    processed in chunks of about ``chunk_size`` slices; each chunk is one
+    committed write, so a stop loses at most the chunk in progress and a rerun
+    repeats no finished call.  Returns the stored summary of every slice of
+    ``prompts``.
     """
     spark = prompts.sparkSession
     root = root.rstrip("/")
@@ -99,7 +104,9 @@ def summary_run(prompts: DataFrame, model: Model, root: str, chunk_size: int = 2
             result = slice_summaries(part, model, max_tokens, keys=[*SLICE_KEYS, "slice_key"])
             result.write.mode("overwrite").parquet(f"{parts_dir}/chunk-{run_id}-{c:05d}")
     stored = _stored(spark, parts_dir, out_schema)
-    return stored if stored is not None else spark.createDataFrame([], out_schema)
+    if stored is None:
+        return spark.createDataFrame([], out_schema)
+    return stored.join(keyed.select("slice_key"), "slice_key", "left_semi").select(*out_schema.names)
 
 
 def _stored(spark: SparkSession, parts_dir: str, schema: T.StructType) -> DataFrame | None:
