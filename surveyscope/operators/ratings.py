@@ -464,3 +464,24 @@ def question_themes(stats: DataFrame, spec: SurveySpec) -> DataFrame:
     region = spec.region_column
     return (stats.select("*", F.inline_outer(F.element_at(mapping, F.col("question"))))
             .select(region, "theme", "question", "question_order", "n_answers", "mean_raw", "mean"))
+
+
+def site_theme_gap(current: DataFrame, sites: DataFrame, spec: SurveySpec) -> DataFrame:
+    """Each site's theme scores next to its listed region's scores, and the gap.
+
+    Site scores and regional scores are both computed per group from the
+    responses (no mean of means across groups); the site list only supplies
+    each site's region.  Rows exist for sites listed in ``sites`` with
+    responses; ``gap`` is null when either score is.
+    """
+    by_site = theme_score(current, spec, {"site_id": F.col(spec.site_column)})
+    by_region = (theme_score(current, spec)
+                 .where(F.col(spec.region_column).isNotNull())
+                 .select(F.col(spec.region_column).alias("site_region"), "theme",
+                         F.col("score").alias("region_score")))
+    listed = sites.select("site_id", F.col("region").alias("site_region"))
+    return (by_site.join(listed, "site_id")
+            .join(by_region, ["site_region", "theme"], "left")
+            .select("site_id", "site_region", "theme", F.col("score").alias("site_score"),
+                    "region_score",
+                    round_half_even(F.col("score") - F.col("region_score")).alias("gap")))

@@ -155,3 +155,9 @@ def question_theme_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid questions of every region slice next to the themes they belong to."""
     s = SurveyInputs(spark, tables_dir)
     return R.question_themes(R.question_stats(s.current(s.rating_columns()), s.spec), s.spec)
+
+
+def site_theme_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Theme scores of every site against its directorate's, to find lagging sites."""
+    s = SurveyInputs(spark, tables_dir)
+    return R.site_theme_gap(s.current(s.rating_columns()), s.table("sites"), s.spec)

@@ -231,3 +231,25 @@ def test_dashboard_refresh_writes_all_reports_and_resumes(spark, scratch):
     again = {r["report"]: r["row_count"] for r in
              reports.dashboard_refresh(spark, tables, out, refresh_id="r1").collect()}
     assert again == manifest
+
+
+def test_site_theme_gap_agrees_with_site_and_region_scores(spark):
+    tables = str(data_root() / "odd")
+    s = SurveyInputs(spark, tables)
+    cur = s.current(s.rating_columns())
+    sites = {r["site_id"]: r["region"] for r in s.table("sites").collect()}
+    site_scores = {(r["site_id"], r["theme"]): r["score"]
+                   for r in R.theme_scores_by_site(cur, s.spec).collect()}
+    region_scores = {(r["region"], r["theme"]): r["score"]
+                     for r in R.theme_score(cur, s.spec).collect() if r["region"] is not None}
+    rows = R.site_theme_gap(cur, s.table("sites"), s.spec).collect()
+    expected_keys = {k for k in site_scores if k[0] in sites}
+    assert {(r["site_id"], r["theme"]) for r in rows} == expected_keys
+    for r in rows:
+        site = site_scores[(r["site_id"], r["theme"])]
+        region = region_scores.get((sites[r["site_id"]], r["theme"]))
+        assert r["site_score"] == site and r["region_score"] == region
+        if site is None or region is None:
+            assert r["gap"] is None
+        else:
+            assert abs(r["gap"] - round(site - region, 1)) < 0.051
