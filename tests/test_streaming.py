@@ -86,6 +86,8 @@ def test_streams_restart_and_end_equal_to_batch(spark, stream_dir, scratch):
     assert not diff(final["mentions"], _rows(V.theme_mentions(cur, spec)))
     assert not diff(final["scorecard"], _rows(R.theme_scorecard(cur, spec)))
     assert not diff(final["upsert"], _rows(cur))
+    J.compact_response_log(spark, out["upsert"], spec)
+    assert not diff(_rows(J.read_response_log(spark, out["upsert"], spec)), _rows(cur))
     assert not diff(final["validation"], _rows(Q.response_validation(s.raw, spec)))
     daily = R.headline_kpis_by(cur, spec, {"day": F.to_date(spec.submitted_column)})
     assert not diff(final["daily"], _rows(daily))
