@@ -78,54 +78,68 @@ def shared_strings(archive: zipfile.ZipFile) -> list[str]:
     return [_text_of(si) for si in root.iter(_q("si"))]
 
 
-def sheet_rows(data: bytes) -> tuple[list[str], list[tuple[int, dict[int, str | None]]]]:
-    """Header names and ``(row_number, {column: text})`` rows of the first sheet.
-
-    Text cells that are empty or a missing marker become ``None``; absent
-    cells are simply missing from the row's dict.
+def _cell_value(c, strings: list[str]) -> str | None:
+    kind = c.get("t", "n")
+    if kind == "s":
+        v = c.find(_q("v"))
+        text = strings[int(v.text)] if v is not None and v.text is not None else ""
+        return None if text in NULL_MARKERS else text
+    if kind == "inlineStr":
+        node = c.find(_q("is"))
+        text = _text_of(node) if node is not None else ""
+        return None if text in NULL_MARKERS else text
+    v = c.find(_q("v"))
+    value = v.text if v is not None else None
+    if kind == "str" and value in NULL_MARKERS:
+        return None
+    if kind == "b" and value is not None:
+        return "true" if value == "1" else "false"
+    if kind == "e":
+        return None
+    return value
+
+
+def iter_sheet_rows(data: bytes) -> Iterator[tuple[int, dict[int, str | None]]]:
+    """``(row_number, {column: text})`` for every row of the first sheet, header first.
+
+    The sheet is parsed incrementally and each row element is released once
+    read, so memory stays bounded by one row plus the shared strings.  Text
+    cells that are empty or a missing marker become ``None``; absent cells are
+    missing from the row's dict.
     """
     with zipfile.ZipFile(io.BytesIO(data)) as archive:
         strings = shared_strings(archive)
-        sheet = ET.fromstring(archive.read(first_sheet_path(archive)))
+        with archive.open(first_sheet_path(archive)) as sheet:
+            for _, row in ET.iterparse(sheet, events=("end",)):
+                if row.tag != _q("row"):
+                    continue
+                cells: dict[int, str | None] = {}
+                for pos, c in enumerate(row.iter(_q("c"))):
+                    ref = c.get("r")
+                    col = _column_index(_CELL_REF.match(ref).group(1)) if ref else pos
+                    cells[col] = _cell_value(c, strings)
+                yield int(row.get("r")), cells
+                row.clear()
+
+
+def sheet_rows(data: bytes) -> tuple[list[str], list[tuple[int, dict[int, str | None]]]]:
+    """Header names and ``(row_number, {column: text})`` data rows of the first sheet."""
+    rows = iter_sheet_rows(data)
     header: list[str] = []
+    out: list[tuple[int, dict[int, str | None]]] = []
     header_row = None
-    rows: list[tuple[int, dict[int, str | None]]] = []
-    for row in sheet.iter(_q("row")):
-        r = int(row.get("r"))
-        cells: dict[int, str | None] = {}
-        for pos, c in enumerate(row.iter(_q("c"))):
-            ref = c.get("r")
-            col = _column_index(_CELL_REF.match(ref).group(1)) if ref else pos
-            kind = c.get("t", "n")
-            if kind == "s":
-                v = c.find(_q("v"))
-                text = strings[int(v.text)] if v is not None and v.text is not None else ""
-                value = None if text in NULL_MARKERS else text
-            elif kind == "inlineStr":
-                node = c.find(_q("is"))
-                text = _text_of(node) if node is not None else ""
-                value = None if text in NULL_MARKERS else text
-            else:
-                v = c.find(_q("v"))
-                value = v.text if v is not None else None
-                if kind == "str" and value in NULL_MARKERS:
-                    value = None
-                elif kind == "b" and value is not None:
-                    value = "true" if value == "1" else "false"
-                elif kind == "e":
-                    value = None
-            cells[col] = value
+    for r, cells in rows:
         if header_row is None:
             width = max(cells) + 1 if cells else 0
             header = [cells.get(i) or f"column_{i + 1}" for i in range(width)]
             header_row = r
             continue
-        rows.append((r - header_row, cells))
-    return header, rows
+        out.append((r - header_row, cells))
+    return header, out
 
 
 def read_workbooks(spark: SparkSession, folder: str, schema: T.StructType = RESPONSE_SCHEMA,
-                   pattern: str = "*.xlsx") -> DataFrame:
+                   pattern: str = "*.xlsx", rows_per_batch: int = 10_000) -> DataFrame:
     """One typed row per data row of each workbook's first sheet under ``folder``.
 
     Columns: ``source_file``, ``row_number`` and the columns of ``schema``
@@ -139,19 +153,30 @@ def read_workbooks(spark: SparkSession, folder: str, schema: T.StructType = RESP
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for path, content in zip(pdf["path"], pdf["content"]):
-                header, rows = sheet_rows(bytes(content))
-                index = {h: i for i, h in enumerate(header)}
-                cols = {n: [] for n in names}
-                row_numbers = []
-                for number, cells in rows:
-                    row_numbers.append(number)
-                    for n in names:
-                        i = index.get(n)
-                        cols[n].append(cells.get(i) if i is not None else None)
-                out = pd.DataFrame(cols, columns=names, dtype=object)
-                out.insert(0, "row_number", row_numbers)
-                out.insert(0, "source_file", posixpath.basename(path))
-                yield out
+                name = posixpath.basename(path)
+                index: dict[str, int] = {}
+                header_row = None
+                chunk: list[tuple[int, dict]] = []
+                for r, cells in iter_sheet_rows(bytes(content)):
+                    if header_row is None:
+                        width = max(cells) + 1 if cells else 0
+                        index = {cells.get(i) or f"column_{i + 1}": i for i in range(width)}
+                        header_row = r
+                        continue
+                    chunk.append((r - header_row, cells))
+                    if len(chunk) >= rows_per_batch:
+                        yield frame(name, index, chunk)
+                        chunk = []
+                if chunk:
+                    yield frame(name, index, chunk)
+
+    def frame(name: str, index: dict[str, int], chunk: list[tuple[int, dict]]) -> pd.DataFrame:
+        cols = {n: [cells.get(index[n]) if n in index else None for _, cells in chunk]
+                for n in names}
+        out = pd.DataFrame(cols, columns=names, dtype=object)
+        out.insert(0, "row_number", [number for number, _ in chunk])
+        out.insert(0, "source_file", name)
+        return out
 
     files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
              .option("recursiveFileLookup", "false").load(folder).select("path", "content"))
