@@ -1,4 +1,7 @@
-"""Small hand-built surveys for unit tests."""
+"""Small hand-built surveys for unit tests.
+
+Every row, answer text and configuration value here is made up for the tests.
+"""
 
 from __future__ import annotations
 

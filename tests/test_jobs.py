@@ -1,5 +1,7 @@
 """Jobs checked against brute force, round trips and held-out accuracy."""
 
+# The answers, workbooks and texts in these tests are made up for the tests.
+
 from __future__ import annotations
 
 import math

@@ -1,5 +1,7 @@
 """Hand-built edge cases for the exact semantics of the reports."""
 
+# The answers, workbooks and texts in these tests are made up for the tests.
+
 from __future__ import annotations
 
 import datetime as dt
