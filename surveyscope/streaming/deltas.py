@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,19 +58,22 @@ def signed_versions(stream: DataFrame, spec: SurveySpec,
 
     def apply_versions(key: tuple, pdfs: Iterator[pd.DataFrame],
                        state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        latest = pdf.loc[pdf["_upd"].idxmax()]
-        upd = int(latest["_upd"])
-        rows_out = []
+        parts = list(pdfs)
+        pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        i = int(np.argmax(pdf["_upd"].to_numpy()))
+        upd = int(pdf["_upd"].iat[i])
+        new = [clean(pdf[n].iat[i]) for n in names]
         if state.exists:
             old = state.get
             if upd <= old[0]:
                 return
-            rows_out.append((-1, *[clean(v) for v in old[1:]]))
-        new = tuple(clean(latest[n]) for n in names)
-        rows_out.append((1, *new))
+            rows = {SIGN: [-1, 1]}
+            rows.update({n: [clean(o), v] for n, o, v in zip(names, old[1:], new)})
+        else:
+            rows = {SIGN: [1]}
+            rows.update({n: [v] for n, v in zip(names, new)})
         state.update((upd, *new))
-        yield pd.DataFrame(rows_out, columns=[SIGN, *names])
+        yield pd.DataFrame(rows, columns=[SIGN, *names])
 
     return rows.groupBy(rid).applyInPandasWithState(
         apply_versions, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
