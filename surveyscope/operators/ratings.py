@@ -30,7 +30,7 @@ from surveyscope.functions.expressions import (
     MISSING_FIGURE,
 )
 from surveyscope.operators.responses import rating_value
-from surveyscope.operators.slices import aggregate_by_region_slices
+from surveyscope.operators.slices import aggregate_by_region_slices, number_in_order
 from surveyscope.spec import SurveySpec
 
 HEADLINE = ["n_responses", "sat_mean", "nps_mean", "confidence_mean"]
@@ -329,13 +329,15 @@ def theme_score_trend(current: DataFrame, spec: SurveySpec) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def region_options(current: DataFrame, spec: SurveySpec) -> DataFrame:
-    """Distinct non-null regions, numbered in code-point order."""
+    """Distinct non-null regions, numbered in code-point order.
+
+    Binary string order is code-point order.  The numbering is distributed
+    (range partitions plus per-partition offsets), so no single task holds
+    all values.
+    """
     region = spec.region_column
     distinct = current.select(region).where(F.col(region).isNotNull()).distinct()
-    # Binary string order is code-point order.  The distinct regions are a
-    # handful of rows, so numbering them in one window partition is cheap.
-    w = Window.orderBy(F.col(region))
-    return distinct.select(region, F.row_number().over(w).cast("int").alias("position"))
+    return number_in_order(distinct, region).select(region, "position")
 
 
 def nps_standard(current: DataFrame, spec: SurveySpec) -> DataFrame:

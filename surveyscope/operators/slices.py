@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ALL_FLAG = "_all_regions"
@@ -54,3 +54,24 @@ def explode_sentiment_options(df: DataFrame, known: Sequence[str],
     return (df.withColumn("_sopt_tmp", F.explode(opts))
             .where(F.col("_sopt_tmp._a") | F.coalesce(known_value, F.lit(False)))
             .withColumn(out, F.col("_sopt_tmp._s")).drop("_sopt_tmp"))
+
+
+def number_in_order(df: DataFrame, order_col: str, out: str = "position") -> DataFrame:
+    """Number rows 1, 2, 3... in ascending order of ``order_col`` without one big task.
+
+    Rows are range-partitioned and sorted within partitions; each row gets
+    its rank inside its partition, and each partition the number of rows
+    before it, from a table of per-partition counts (one row per partition,
+    so bounded by the partition count rather than by the data).
+    """
+    ordered = (df.repartitionByRange(order_col).sortWithinPartitions(order_col)
+               .withColumn("_rid", F.monotonically_increasing_id()))
+    # monotonically_increasing_id puts the partition index in the upper bits.
+    ordered = ordered.withColumn("_part", F.shiftright("_rid", 33)) \
+        .withColumn("_seq", F.col("_rid").bitwiseAND(F.lit((1 << 33) - 1)))
+    counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.select("_part", F.coalesce(before, F.lit(0)).alias("_offset"))
+    return (ordered.join(F.broadcast(offsets), "_part")
+            .withColumn(out, (F.col("_offset") + F.col("_seq") + 1).cast("int"))
+            .drop("_rid", "_part", "_seq", "_offset"))
