@@ -81,10 +81,14 @@ def explode_themes(verbatims: DataFrame, spec: SurveySpec) -> DataFrame:
             .drop("_tc"))
 
 
-def with_theme_names(verbatims: DataFrame, spec: SurveySpec) -> DataFrame:
-    """Adds ``_themes``: matched theme names, null for unmatched themes."""
+def with_theme_names(verbatims: DataFrame, spec: SurveySpec, keep_lowered: bool = False) -> DataFrame:
+    """Adds ``_themes``: matched theme names, null for unmatched themes.
+
+    With ``keep_lowered`` the lower-cased text stays available as ``_lt``.
+    """
     lowered = verbatims.withColumn("_lt", lower_text("text"))
-    return lowered.withColumn("_themes", matched_theme_names("_lt", spec)).drop("_lt")
+    out = lowered.withColumn("_themes", matched_theme_names("_lt", spec))
+    return out if keep_lowered else out.drop("_lt")
 
 
 def theme_tagging(verbatims: DataFrame, spec: SurveySpec) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from surveyscope.functions.expressions import CONTENT_WORD_PATTERN, word_tokens
+from surveyscope.functions.expressions import CONTENT_WORD_PATTERN, WORD_PATTERN, word_tokens
 from surveyscope.operators.slices import (
     aggregate_by_region_slices,
     explode_region_slices,
@@ -34,11 +34,16 @@ def _content(word, spec: SurveySpec, stop_words: bool = True):
 
 
 def tokens(verbatims: DataFrame, spec: SurveySpec, *extra: str,
-           drop_stop_words: bool = True) -> DataFrame:
-    """Content-word occurrences of each verbatim with their 1-based position."""
+           drop_stop_words: bool = True, lowered: str | None = None) -> DataFrame:
+    """Content-word occurrences of each verbatim with their 1-based position.
+
+    ``lowered`` names a column already holding the lower-cased text.
+    """
     rid = spec.id_column
+    words_of = (F.regexp_extract_all(F.col(lowered), F.lit(WORD_PATTERN), 0) if lowered
+                else word_tokens("text"))
     toks = verbatims.select(rid, "channel", *extra,
-                            F.posexplode_outer(word_tokens("text")).alias("_pos", "word"))
+                            F.posexplode_outer(words_of).alias("_pos", "word"))
     return (toks.where(_content(F.col("word"), spec, drop_stop_words))
             .select(rid, "channel", (F.col("_pos") + 1).cast("int").alias("position"), "word",
                     *extra))
@@ -69,8 +74,8 @@ def _pack(rid, pos):
 def word_counts(verbatims: DataFrame, spec: SurveySpec) -> DataFrame:
     """Occurrences and first occurrence of every word in every verbatim slice."""
     rid, region = spec.id_column, spec.region_column
-    tagged = with_theme_names(verbatims, spec)
-    toks = tokens(tagged, spec, region, "sentiment", "_themes")
+    tagged = with_theme_names(verbatims, spec, keep_lowered=True)
+    toks = tokens(tagged, spec, region, "sentiment", "_themes", lowered="_lt")
     fine = (toks.select(region, "channel", "sentiment", F.explode_outer("_themes").alias("theme"), "word",
                         _pack(F.col(rid), F.col("position")).alias("_first"))
             .where(F.col("theme").isNotNull())
