@@ -323,17 +323,19 @@ def slice_report(current: DataFrame, spec: SurveySpec) -> DataFrame:
             .select(*names, "channel", "theme", "sentiment", "n_verbatims"))
 
 
-def keyword_hits(current: DataFrame, spec: SurveySpec) -> DataFrame:
-    """Verbatims hit by each keyword of each theme, per slice and channel."""
-    frame = _text_frame(current, spec, _keys(spec, None))
+def keyword_hits(current: DataFrame, spec: SurveySpec,
+                 keys: dict[str, Column] | None = None) -> DataFrame:
+    """Verbatims hit by each keyword of each theme, per group (region slices by default) and channel."""
+    frame = _text_frame(current, spec, _keys(spec, keys))
+    key_names = list(_keys(spec, keys).keys())
     keywords = spec.keywords()
-    region = spec.region_column
     flags, aggs = [], []
     for ci, _ in enumerate(spec.channels):
         for ki, kw in enumerate(keywords):
             flags.append(f"{keyword_sql(f'_lt{ci}', kw)} AS _k{ci}_{ki}")
             aggs.append(_count_if(f"_k{ci}_{ki}", f"_h{ci}_{ki}"))
-    wide, names = _grouped(frame.selectExpr(sql_name(region), *flags), spec, None, aggs)
+    flagged = frame.selectExpr(*[sql_name(k) for k in key_names], *flags)
+    wide, names = _grouped(flagged, spec, None if keys is None else key_names, aggs)
     index = {kw: i for i, kw in enumerate(keywords)}
     cells = [f"named_struct('channel', {sql_string(c.name)}, 'theme', {sql_string(t.name)}, "
              f"'keyword', {sql_string(kw)}, 'hits', _h{ci}_{index[kw]})"
@@ -347,6 +349,11 @@ def keyword_hits(current: DataFrame, spec: SurveySpec) -> DataFrame:
             .select(*names, "channel", "theme", "keyword", "hits"))
 
 
+def keyword_hits_by_month(current: DataFrame, spec: SurveySpec) -> DataFrame:
+    """Keyword hits per calendar month of submission and channel, zeros included."""
+    return keyword_hits(current, spec, {"month": month_of(spec.submitted_column)})
+
+
 def theme_cooccurrence(current: DataFrame, spec: SurveySpec) -> DataFrame:
     """Verbatims matching both themes of every theme pair, per slice and channel."""
     frame = _text_frame(current, spec, _keys(spec, None))

@@ -225,3 +225,9 @@ def text_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = SurveyInputs(spark, tables_dir)
     return _verbatims(s).select(s.spec.id_column, "channel",
                                 lower_text(F.col("text")).alias("normalized_text"))
+
+
+def keyword_hits_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keyword hits per month and channel, to see which lexicon terms rise or fade."""
+    s = SurveyInputs(spark, tables_dir)
+    return V.keyword_hits_by_month(s.current(s.text_columns(s.spec.submitted_column)), s.spec)
