@@ -255,3 +255,12 @@ def test_site_theme_gap_agrees_with_site_and_region_scores(spark):
             assert r["gap"] is None
         else:
             assert abs(r["gap"] - round(site - region, 1)) < 0.051
+
+
+def test_distributed_numbering_is_dense_and_ordered(spark):
+    from surveyscope.operators.slices import number_in_order
+
+    values = [f"v{(i * 7919) % 1000:04d}" for i in range(1000)]
+    df = spark.createDataFrame([(v,) for v in values], "k string").repartition(7)
+    got = sorted((r["position"], r["k"]) for r in number_in_order(df, "k").collect())
+    assert got == list(enumerate(sorted(values), start=1))
