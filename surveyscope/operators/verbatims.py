@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surveyscope.functions.expressions import (
-    contains_keyword,
     lower_text,
     matched_theme_names,
     theme_candidates,

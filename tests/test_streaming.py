@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from surveyscope.operators import quality as Q
 from surveyscope.operators import ratings as R
-from surveyscope.operators import responses as P
 from surveyscope.operators import verbatims as V
 from surveyscope.plans.inputs import SurveyInputs
 from surveyscope.spec import CONFIG_TABLES
