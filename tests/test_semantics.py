@@ -237,3 +237,12 @@ def test_sentiment_options_list_only_known_values_in_scale_order(spark):
             .where("channel = 'experience'").orderBy("sort_order").collect())
     assert [(r["sentiment"], r["display_label"]) for r in rows] == [("Positive", "Positif"),
                                                                      ("Mixed", "Mixte")]
+
+
+def test_oversized_configuration_table_is_rejected_before_collecting(spark):
+    from surveyscope import spec as spec_module
+
+    good = {name: spark.createDataFrame([], "x string") for name in spec_module.CONFIG_TABLES}
+    good["stop_words"] = spark.range(spec_module.MAX_CONFIG_ROWS + 5).selectExpr("CAST(id AS STRING) AS word")
+    with pytest.raises(ValueError, match="stop_words"):
+        spec_module.spec_from_tables(good)
