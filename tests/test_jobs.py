@@ -264,3 +264,21 @@ def test_distributed_numbering_is_dense_and_ordered(spark):
     df = spark.createDataFrame([(v,) for v in values], "k string").repartition(7)
     got = sorted((r["position"], r["k"]) for r in number_in_order(df, "k").collect())
     assert got == list(enumerate(sorted(values), start=1))
+
+
+def test_upserting_batches_in_any_order_converges_to_the_current_table(spark, scratch):
+    from surveyscope.plans.publish import publish_version
+    from surveyscope.plans.upsert import upsert_batch
+
+    s = SurveyInputs(spark, str(data_root() / "odd"))
+    raw, spec = s.raw, s.spec
+    cutoff = F.lit("2025-11-01 00:00:00").cast("timestamp_ntz")
+    late = raw.where(F.col("updated_at") >= cutoff)
+    first, second = late.where(F.col("response_id") % 2 == 0), late.where(F.col("response_id") % 2 == 1)
+    expected = [tuple(r) for r in P.current_responses(raw, spec).collect()]
+    for name, batches in (("one", [late, late]), ("ab", [first, second]), ("ba", [second, first, second])):
+        root = os.path.join(scratch, name)
+        publish_version(P.current_responses(raw.where(F.col("updated_at") < cutoff), spec), root, "v000000")
+        for batch in batches:
+            table = upsert_batch(spark, root, batch, spec)
+        assert not diff([tuple(r) for r in table.collect()], expected), name
