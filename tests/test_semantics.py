@@ -246,3 +246,12 @@ def test_oversized_configuration_table_is_rejected_before_collecting(spark):
     good["stop_words"] = spark.range(spec_module.MAX_CONFIG_ROWS + 5).selectExpr("CAST(id AS STRING) AS word")
     with pytest.raises(ValueError, match="stop_words"):
         spec_module.spec_from_tables(good)
+
+
+def test_unknown_channel_falls_back_to_the_first_channel(spark):
+    spec = make_spec()
+    raw = responses(spark, [{"region": "A", "text_experience": "confiance", "text_reco": "confiance"}])
+    verb = V.verbatims_long(P.current_responses(raw, spec), spec)
+    rows = V.verbatim_slice(verb, spec, "1. Trust", "no such channel", "A", None).collect()
+    assert [r["response_id"] for r in rows] == [1]
+    assert V.verbatim_slice(verb, spec, None, "recommendation", "all", None).count() == 1
