@@ -8,8 +8,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveyscope.llm.tables import read, stored
-from surveyscope.llm.tokens import encoded, numbers, part_starts, vocabulary
+from surveyscope.llm.tables import part_starts, read, stored
+from surveyscope.llm.tokens import encoded, numbers, vocabulary
 
 SEQUENCE = 2048
 END_ID = 1
@@ -30,7 +30,7 @@ def packed(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID, length: i
     doc_id are packed each; a null doc_id stays null; other columns are ignored.
     """
     tokens = stored(encoded(docs, tokenizer_file, end_id), "tokens")
-    bases = part_starts(tokens)
+    bases = part_starts(tokens, "n_tokens")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

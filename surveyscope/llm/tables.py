@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import uuid
+from itertools import accumulate
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from surveyscope.session import checkpoint_dir
 
@@ -36,6 +38,16 @@ def partitions(spark: SparkSession, rows: int, rows_each: int) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // rows_each))
 
 
+def part_starts(rows: DataFrame, size: str) -> DataFrame:
+    """(part, base) for each partition: the sum of ``size`` over all partitions before it.
+
+    One total a partition comes to the driver, however many rows there are.
+    """
+    totals = sorted(tuple(r) for r in rows.groupBy("part").agg(F.sum(size)).collect())
+    bases = list(accumulate((n for _, n in totals), initial=0))
+    return rows.sparkSession.createDataFrame([(part, base) for (part, _), base in zip(totals, bases)], "part int, base long")
+
+
 def write_file(folder: str, name: str, chunks) -> int:
     """Write a file from a task and return its size.
 

@@ -23,8 +23,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveyscope.llm.tables import new_folder, open_file, partitions, read, stored, write_file
-from surveyscope.llm.tokens import encoded, numbers, part_starts, vocabulary
+from surveyscope.llm.tables import new_folder, open_file, part_starts, partitions, read, stored, write_file
+from surveyscope.llm.tokens import encoded, numbers, vocabulary
 
 END_ID = 0
 LANES = 1024
@@ -149,7 +149,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
             yield pd.DataFrame(index, columns=["offset", "size", "start", "n_tokens"]).assign(part=part, file=name)
 
     index = stored(tokens.mapInPandas(write, "part int, file string, offset long, size long, start long, n_tokens long"), "token-index")
-    index = index.join(F.broadcast(part_starts(index)), "part")
+    index = index.join(F.broadcast(part_starts(index, "n_tokens")), "part")
     return index.select("file", "offset", "size", (F.col("base") + F.col("start")).alias("start"), "n_tokens"), shares
 
 

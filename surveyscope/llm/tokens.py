@@ -6,7 +6,6 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -94,13 +93,3 @@ def encoded(docs: DataFrame, path: str, end_id: int) -> DataFrame:
 def numbers(ids: bytes, n_tokens: int) -> np.ndarray:
     """The ids of one encoded row as 32-bit numbers."""
     return np.frombuffer(ids, f"<u{len(ids) // n_tokens}").astype("<u4")
-
-
-def part_starts(rows: DataFrame) -> DataFrame:
-    """(part, base) for each partition: the tokens that all partitions before it hold.
-
-    One total a partition comes to the driver, however many rows there are.
-    """
-    totals = sorted(tuple(r) for r in rows.groupBy("part").agg(F.sum("n_tokens")).collect())
-    bases = list(accumulate((n for _, n in totals), initial=0))
-    return rows.sparkSession.createDataFrame([(part, base) for (part, _), base in zip(totals, bases)], "part int, base long")
