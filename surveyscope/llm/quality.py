@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveyscope.llm.tables import read
@@ -21,10 +21,10 @@ from surveyscope.llm.tables import read
 BUCKETS = 1 << 17
 DIMENSIONS = 8
 GRAMS = (2, 3, 4)
-EPOCHS = 4
-RATE = 0.5
+STEPS = 600
+RATE = 2.0
 BATCH = 32
-TRAINING_ROWS = 4000
+TRAINING_ROWS = 3000
 THRESHOLD = 0.3
 REPEATED = b"="
 REMEMBERED = 300_000
@@ -65,21 +65,18 @@ def train(texts: list[str | None], classes: list[int], seed: int = 7) -> tuple[n
     table = rng.normal(0, 1 / DIMENSIONS, (BUCKETS, DIMENSIONS))
     layer, bias = np.zeros((DIMENSIONS, 2)), np.zeros(2)
     rows, target = [features(t) for t in texts], np.eye(2)[np.asarray(classes, int)]
-    steps, done = EPOCHS * -(-len(rows) // BATCH), 0
-    for _ in range(EPOCHS):
-        order = rng.permutation(len(rows))
-        for i in range(0, len(order), BATCH):
-            rate, some = RATE * (1 - done / steps), order[i:i + BATCH]
-            mean = np.stack([rows[k][1] @ table[rows[k][0]] for k in some])
-            logits = mean @ layer + bias
-            share = np.exp(logits - logits.max(1, keepdims=True))
-            error = share / share.sum(1, keepdims=True) - target[some]
-            back = error @ layer.T
-            layer -= rate * mean.T @ error / len(some) * 4
-            bias -= rate * error.mean(0)
-            for k, g in zip(some, back):
-                table[rows[k][0]] -= rate * rows[k][1][:, None] * g
-            done += 1
+    order = np.concatenate([rng.permutation(len(rows)) for _ in range(-(-STEPS * BATCH // len(rows)))])
+    for step in range(STEPS):
+        rate, some = RATE * (1 - step / STEPS), order[step * BATCH:(step + 1) * BATCH]
+        mean = np.stack([rows[k][1] @ table[rows[k][0]] for k in some])
+        logits = mean @ layer + bias
+        share = np.exp(logits - logits.max(1, keepdims=True))
+        error = share / share.sum(1, keepdims=True) - target[some]
+        back = error @ layer.T
+        layer -= rate * mean.T @ error / BATCH
+        bias -= rate * error.mean(0)
+        for k, g in zip(some, back):
+            table[rows[k][0]] -= rate * rows[k][1][:, None] * g
     pull = layer[:, 1] - layer[:, 0]
     return (table @ pull).astype(np.float32), float(bias[1] - bias[0])
 
@@ -104,19 +101,20 @@ def score(words: Words, bias: float, text: str | None) -> float:
     return float(1 / (1 + np.exp(-(mean + bias))))
 
 
-def scored(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
-    """(doc_id, score) of every row, from its whole text alone.
+def score_column(spark: SparkSession, model: tuple[np.ndarray, float], text: Column) -> Column:
+    """The score of a text column, each row judged by its whole text alone.
 
     Null and empty texts get the share of class 1 that the bias stands for.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = spark.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("double")
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         words, bias = Words(shared.value[0]), shared.value[1]
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": [score(words, bias, t) for t in batch["text"]]})
+            yield pd.Series([score(words, bias, t) for t in batch], dtype=float)
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(run, "doc_id long, score double")
+    return run(text.cast("string"))
 
 
 def held_out(doc_id: str = "doc_id"):
@@ -145,8 +143,14 @@ def document_quality(docs: DataFrame, labels: DataFrame, threshold: float = THRE
     Each row is judged by its text alone, repeated rows alike. Without usable
     labels every score is 0.5.
     """
-    found = scored(docs, fit(docs, labels))
-    return found.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+    value = score_column(docs.sparkSession, fit(docs, labels), F.col("text"))
+    return docs.select(F.col("doc_id").cast("long"), held_out().alias("held_out"), value.alias("score")) \
+        .withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def good_documents(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs``, all columns, that score at least ``threshold``."""
+    return docs.where(score_column(docs.sparkSession, fit(docs, labels), F.col("text")) >= threshold)
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -119,15 +119,17 @@ def _bodies(docs: DataFrame) -> DataFrame:
 
 
 def _squeezed(docs: DataFrame) -> DataFrame:
-    """(doc_id, doc, text, body) with the body compressed for its way through an exchange."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(row, doc, text, body): the other columns, and the body compressed for its way through an exchange."""
+    @F.pandas_udf("text long, body binary")
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         pack = zstandard.ZstdCompressor(level=1)
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "text": [_key(b) for b in batch["body"]], "body": [pack.compress(b) for b in batch["body"]]})
+            yield pd.DataFrame({"text": [_key(b) for b in batch], "body": [pack.compress(b) for b in batch]})
 
-    rows = docs.select(F.col("doc_id").cast("string"), F.encode(F.coalesce(F.col("text").cast("string"), F.lit("")), "UTF-8").alias("body"))
-    packed = rows.mapInPandas(run, "doc_id string, text long, body binary").withColumn("doc_id", F.col("doc_id").cast("long"))
-    return packed.withColumn("doc", F.coalesce("doc_id", F.lit(0).cast("long")))
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("row")
+    body = F.encode(F.coalesce(F.col("text").cast("string"), F.lit("")), "UTF-8")
+    return docs.select(row, F.coalesce(F.col("doc_id").cast("long"), F.lit(0).cast("long")).alias("doc"), run(body).alias("packed")) \
+        .select("row", "doc", "packed.*")
 
 
 def repeated_starts(groups: np.ndarray, bodies: list[bytes], places: np.ndarray, length: int) -> np.ndarray:
@@ -199,7 +201,7 @@ def repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         .mapInPandas(_batched(cut, 10_000), "anchor long, content long, place int, rivals long, body binary")
     bodies = stored(bodies, "bodies")
 
-    def index(_, rows: pd.DataFrame) -> pd.DataFrame:
+    def index(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates(["anchor", "content"])
         places = rows["place"].to_numpy()
         starts = repeated_starts(rows["anchor"].to_numpy(), list(rows["body"]), places, length)
@@ -235,35 +237,38 @@ def _crowded(bodies: DataFrame, length: int) -> DataFrame:
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """(doc_id, n_bytes, n_removed, n_spans, kept) of every row, ``kept`` being the bytes that stay.
+    """(row, n_bytes, n_removed, n_spans, kept) of every row of ``docs``.
 
+    ``row`` holds the columns of ``docs`` but text, ``kept`` the bytes that stay.
     Removed is each byte covered by a string of ``length`` bytes that also
     starts elsewhere, in the same document or another; overlapping strings
     count, and all are judged on the texts as given. Strings never cross
     documents. Null and empty texts have no bytes; each of several equal rows
-    loses what the others repeat; other columns are ignored.
+    loses what the others repeat.
     """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for doc_id, body, spans in zip(batch["doc_id"].array, batch["body"], batch["spans"]):
-                body, out, at, n = zstandard.decompress(body), [], 0, 0
-                spans = np.asarray(spans if spans is not None else [], np.int64).reshape(-1, 2)
-                spans = spans[np.argsort(spans[:, 0], kind="stable")]
-                for a, b in spans.tolist():
-                    if a > at or not n:
-                        out.append(body[at:a])
-                        n += 1
-                    at = max(at, b)
-                kept = b"".join([*out, body[at:]])
-                rows.append((doc_id, len(body), len(body) - len(kept), n, kept))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
-
-    both = _squeezed(docs).join(repeats(docs, length), ["doc", "text"], "left").select(F.col("doc_id").cast("string"), "body", "spans")
-    return both.mapInPandas(run, "doc_id string, n_bytes long, n_removed long, n_spans long, kept binary").withColumn("doc_id", F.col("doc_id").cast("long"))
+    @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
+    def run(bodies: pd.Series, spans: pd.Series) -> pd.DataFrame:
+        rows = [_cut(zstandard.decompress(b), s) for b, s in zip(bodies, spans)]
+        return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
+
+    both = _squeezed(docs).join(repeats(docs, length), ["doc", "text"], "left")
+    return both.select("row", run("body", "spans").alias("cut")).select("row", "cut.*")
+
+
+def _cut(body: bytes, spans: np.ndarray | None) -> tuple[int, int, int, bytes]:
+    """(bytes, removed bytes, removed runs, rest) of a body without its spans, flat (from, to) pairs."""
+    spans = np.asarray(spans if spans is not None else [], np.int64).reshape(-1, 2)
+    out, at, runs = [], 0, 0
+    for start, stop in spans[np.argsort(spans[:, 0], kind="stable")].tolist():
+        if start > at or not runs:
+            out.append(body[at:start])
+            runs += 1
+        at = max(at, stop)
+    kept = b"".join([*out, body[at:]])
+    return len(body), len(body) - len(kept), runs, kept
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the removal of repeated passages leaves of every document."""
     return without_repeats(read(spark, tables_dir, "documents")) \
-        .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+        .select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

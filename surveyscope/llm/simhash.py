@@ -126,7 +126,11 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS, segments: int = SEGMENTS)
     bins = partitions(spark, prints.count() * (len(probes(max_bits, segments)) + segments), 200_000)
     both = both.select(F.pmod(F.xxhash64("key", cell), F.lit(bins)).alias("bin"),
                        F.xxhash64("key", cell).alias("key"), "id", "bits", "probe")
-    return both.groupBy("bin").applyInPandas(lambda _, cell: _match(cell, max_bits), "a long, b long")
+
+    def match(cell: pd.DataFrame) -> pd.DataFrame:
+        return _match(cell, max_bits)
+
+    return both.groupBy("bin").applyInPandas(match, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
