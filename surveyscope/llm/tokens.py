@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -17,8 +19,10 @@ from tokenizers import Tokenizer
 # White space as the vocabularies' split patterns see it.
 SPACE = "\t-\r \x85\xa0  -     　"
 PIECES = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-GAP = re.compile(f"[{SPACE}][{SPACE}]")
-REMEMBERED = 400_000
+WORD = re.compile(r"( ?[^\W_]+)")
+# Where marks can join a word: apostrophes, runs of white space, and a letter whose lower case ends in a mark.
+JOINED = re.compile(f"['\u0130]|[{SPACE}][{SPACE}]")
+REMEMBERED = 1_000_000
 
 
 def vocabulary(name: str) -> str:
@@ -27,11 +31,11 @@ def vocabulary(name: str) -> str:
 
 
 class Encoder(dict):
-    """Little-endian 32-bit token ids of texts.
+    """32-bit token ids of texts.
 
-    Split patterns never join characters across a word gap, so the ids of a
-    text are those of its words in turn. Words repeat far more often than
-    texts; each is encoded once and remembered, up to a fixed number.
+    Split patterns never join a word with the marks or blanks after it, so the
+    ids of a text are those of its pieces in turn. Pieces repeat far more often
+    than texts; each is encoded once and remembered, up to a fixed number.
     """
 
     def __init__(self, path: str):
@@ -45,19 +49,20 @@ class Encoder(dict):
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
         if len(piece) < 100:
             self[piece] = ids
         return ids
 
     def ids(self, text: str) -> bytes:
-        if not self.keeps_space:
-            pieces = re.split(f"[{SPACE}]+", text)
-        elif GAP.search(text):
+        if "<|" in text:  # a special token's own string
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        if is_normalized("NFC", text) and not JOINED.search(text):
+            pieces = WORD.split(text)
+        elif self.keeps_space:
             pieces = PIECES.findall(text)
         else:
-            first, *rest = text.split(" ")
-            pieces = [first, *(" " + w for w in rest)]
+            pieces = re.split(f"[{SPACE}]+", text)
         return b"".join(map(self.__getitem__, pieces))
 
 
