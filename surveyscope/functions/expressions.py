@@ -14,8 +14,8 @@ from surveyscope.spec import SurveySpec, Theme
 # A rating written as text: optional sign, digits with at most one '.', at
 # least one digit, then an optional exponent.  Leading and trailing spaces and
 # tabs are ignored; anything else (',' decimals, '_', words, 'NaN', 'inf') is
-# not a number.
-NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# not a number.  \z, unlike $, does not overlook a final line break.
+NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # A word is a maximal run of Unicode letters, Unicode digits and '_'.
 WORD_PATTERN = r"[\p{L}\p{N}_]+"

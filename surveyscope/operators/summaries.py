@@ -9,7 +9,7 @@ failing call only fills that slice's ``error`` column.
 from __future__ import annotations
 
 import re
-import uuid
+import time
 from collections import Counter
 from collections.abc import Callable, Iterator
 
@@ -79,7 +79,8 @@ def summary_run(prompts: DataFrame, model: Model, root: str, chunk_size: int = 2
                 max_tokens: int = MAX_OUTPUT_TOKENS) -> DataFrame:
     """Summarise every slice and store the results below ``root``, resumably.
 
-    Slices already stored with the same prompt are skipped.  The rest are
+    Slices already summarised with the same prompt are skipped; a failed call
+    is tried again, and its later result replaces the error.  The rest are
     processed in chunks of about ``chunk_size`` slices; each chunk is one
     committed write, so a stop loses at most the chunk in progress and a rerun
     repeats no finished call.  Returns the stored summary of every slice of
@@ -92,13 +93,13 @@ def summary_run(prompts: DataFrame, model: Model, root: str, chunk_size: int = 2
     out_schema = T.StructType(_key_fields(prompts) + [T.StructField("slice_key", T.StringType())]
                               + SUMMARY_FIELDS)
     done = _stored(spark, parts_dir, out_schema)
-    todo = keyed if done is None else keyed.join(done.select("slice_key"), "slice_key", "left_anti")
+    todo = keyed if done is None else keyed.join(done.where("error IS NULL").select("slice_key"), "slice_key", "left_anti")
     todo = todo.checkpoint(eager=True)
     n = todo.count()
     if n:
         chunks = max(1, -(-n // chunk_size))
         todo = todo.withColumn("_chunk", F.pmod(F.xxhash64("slice_key"), F.lit(chunks)))
-        run_id = uuid.uuid4().hex[:12]
+        run_id = f"{time.time_ns():020d}"
         for c in range(chunks):
             part = todo.where(F.col("_chunk") == c).drop("_chunk")
             result = slice_summaries(part, model, max_tokens, keys=[*SLICE_KEYS, "slice_key"])
@@ -115,7 +116,10 @@ def _stored(spark: SparkSession, parts_dir: str, schema: T.StructType) -> DataFr
     if not names:
         return None
     paths = [f"{parts_dir}/{n}" for n in names]
-    return spark.read.schema(schema).parquet(*paths)
+    rows = spark.read.schema(schema).parquet(*paths)
+    # The latest result of each slice: chunk names sort by the time of their run.
+    latest = F.max_by(F.struct(*schema.names), F.col("_metadata.file_path"))
+    return rows.groupBy("slice_key").agg(latest.alias("row")).select("row.*")
 
 
 _WORD = re.compile(r"[^\W\d_]{5,}")

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from surveyscope.functions.expressions import CONTENT_WORD_PATTERN, WORD_PATTERN, word_tokens
+from surveyscope.functions.expressions import CONTENT_WORD_PATTERN, WORD_PATTERN, sql_string, word_tokens
 from surveyscope.operators.slices import (
     aggregate_by_region_slices,
     explode_region_slices,
@@ -26,10 +26,12 @@ from surveyscope.spec import SurveySpec
 SLICE_KEYS = ["region", "channel", "theme", "sentiment"]
 
 
-def _content(word, spec: SurveySpec, stop_words: bool = True):
-    cond = word.rlike(CONTENT_WORD_PATTERN)
+def _content(spec: SurveySpec, stop_words: bool = True):
+    """Whether the column ``word`` is a content word."""
+    cond = F.col("word").rlike(CONTENT_WORD_PATTERN)
     if stop_words and spec.stop_words:
-        cond = cond & ~word.isin(*spec.stop_words)
+        # One SQL text, as thousands of separate literals are slow to build.
+        cond = cond & ~F.expr(f"word IN ({', '.join(map(sql_string, spec.stop_words))})")
     return cond
 
 
@@ -44,7 +46,7 @@ def tokens(verbatims: DataFrame, spec: SurveySpec, *extra: str,
                 else word_tokens("text"))
     toks = verbatims.select(rid, "channel", *extra,
                             F.posexplode_outer(words_of).alias("_pos", "word"))
-    return (toks.where(_content(F.col("word"), spec, drop_stop_words))
+    return (toks.where(_content(spec, drop_stop_words))
             .select(rid, "channel", (F.col("_pos") + 1).cast("int").alias("position"), "word",
                     *extra))
 

@@ -7,6 +7,8 @@ object stores, or a local folder in tests).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -35,39 +37,42 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(st.getPath().getName()) for st in fs.listStatus(p))
 
 
+def _numbered(spark: SparkSession, path: str) -> list[str]:
+    """The complete texts written to ``path``, oldest first."""
+    folder, _, name = path.rpartition("/")
+    return [n for n in list_names(spark, folder) if n.startswith(f"{name}.") and n[len(name) + 1:].isdigit()]
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
-    fs, p, jvm = _fs(spark, path)
-    if not fs.exists(p):
+    """The text last written to ``path`` by ``write_text``, or None."""
+    names = _numbered(spark, path)
+    if not names:
         return None
+    fs, p, jvm = _fs(spark, f"{path.rpartition('/')[0]}/{names[-1]}")
     stream = fs.open(p)
     try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
+        return bytes(stream.readAllBytes()).decode("utf-8")
     finally:
         stream.close()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file so readers see the old or the new content.
+    """Write a small text so that readers see the old or the new one, never none.
 
-    The text goes to a sibling temporary file that is then renamed over the
-    target.
+    Each write makes a new numbered file beside the earlier ones, complete
+    before it takes its name; the highest number counts.
     """
-    fs, p, jvm = _fs(spark, path)
-    tmp = jvm.org.apache.hadoop.fs.Path(path + ".tmp")
-    out = fs.create(tmp, True)
+    names = _numbered(spark, path)
+    number = int(names[-1].rpartition(".")[2]) + 1 if names else 0
+    fs, target, jvm = _fs(spark, f"{path}.{number:012d}")
+    part = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.part")
+    out = fs.create(part, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
+    if not fs.rename(part, target):
+        raise OSError(f"could not write {path}")
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:

@@ -11,9 +11,8 @@ It is read from the small configuration tables that ship with a survey:
 * ``channels(channel, text_column, sentiment_column, channel_order)``
 
 These tables shape the plan (which columns to read, which expressions to
-build), so they are brought to the driver.  Their size is checked first: a
-configuration table larger than ``MAX_CONFIG_ROWS`` is rejected instead of
-being collected.
+build), so they are brought to the driver.  They are written by hand and do
+not grow with the responses.
 """
 
 from __future__ import annotations
@@ -25,8 +24,6 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MAX_CONFIG_ROWS = 10_000
-
 CONFIG_TABLES = ("theme_keywords", "theme_questions", "likert_scale",
                  "sentiment_scale", "stop_words", "channels")
 
@@ -149,11 +146,10 @@ class SurveySpec:
 def _collect_config(tables: dict[str, DataFrame]) -> dict[str, list[dict]]:
     """Bring every configuration table to the driver in a single Spark job.
 
-    Each table is capped at ``MAX_CONFIG_ROWS + 1`` rows, turned into JSON
-    lines and unioned, so the six small scans share one job.
+    Each table is turned into JSON lines and unioned, so the six small scans
+    share one job.
     """
-    parts = [df.limit(MAX_CONFIG_ROWS + 1)
-             .select(F.lit(name).alias("t"), F.to_json(F.struct("*")).alias("j"))
+    parts = [df.select(F.lit(name).alias("t"), F.to_json(F.struct("*")).alias("j"))
              for name, df in tables.items()]
     union = parts[0]
     for p in parts[1:]:
@@ -161,11 +157,6 @@ def _collect_config(tables: dict[str, DataFrame]) -> dict[str, list[dict]]:
     out: dict[str, list[dict]] = {name: [] for name in tables}
     for row in union.collect():
         out[row["t"]].append(json.loads(row["j"]))
-    for name, rows in out.items():
-        if len(rows) > MAX_CONFIG_ROWS:
-            raise ValueError(
-                f"configuration table {name} has more than {MAX_CONFIG_ROWS} rows; "
-                "it is not a configuration table")
     return out
 
 

@@ -8,6 +8,7 @@ import math
 import os
 import zipfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from surveyscope.operators import clusters as C
@@ -282,3 +283,50 @@ def test_upserting_batches_in_any_order_converges_to_the_current_table(spark, sc
         for batch in batches:
             table = upsert_batch(spark, root, batch, spec)
         assert not diff([tuple(r) for r in table.collect()], expected), name
+
+
+def test_a_stopped_merge_loses_no_later_batch(spark, scratch, monkeypatch):
+    from surveyscope.plans import publish
+    from surveyscope.plans.upsert import upsert_batch
+
+    spec = make_spec()
+    batches = [responses(spark, [{"response_id": i, "region": r}]) for i, r in ((1, "A"), (2, "B"), (3, "C"), (4, "D"))]
+    upsert_batch(spark, scratch, batches[0], spec)
+
+    def stop(*args):
+        raise OSError("stopped")
+
+    with monkeypatch.context() as m:  # after the data is written, before it is made current
+        m.setattr(publish.storage, "write_text", stop)
+        with pytest.raises(OSError, match="stopped"):
+            upsert_batch(spark, scratch, batches[1], spec)
+    assert [r["response_id"] for r in upsert_batch(spark, scratch, batches[2], spec).collect()].count(3) == 1
+    # While the pointer changes: its new file is not complete yet.
+    with open(os.path.join(scratch, "_CURRENT.abc.part"), "w") as f:
+        f.write("v-un")
+    table = upsert_batch(spark, scratch, batches[3], spec)
+    assert sorted(r["response_id"] for r in table.collect()) == [1, 3, 4]
+
+
+class FailingOnce:
+    """Fails for every prompt as long as the marker file is missing."""
+
+    def __init__(self, marker: str):
+        self.marker = marker
+
+    def __call__(self, prompt: str, max_tokens: int) -> str:
+        if not os.path.exists(self.marker):
+            raise RuntimeError("no answer")
+        return "summary"
+
+
+def test_failed_summaries_are_tried_again(spark, scratch):
+    spec = make_spec()
+    verb = V.verbatims_long(P.current_responses(responses(spark, [{"region": "A", "text_experience": "confiance"}]), spec), spec)
+    prompts = S.summary_prompts(S.summary_sample(verb, spec), spec)
+    marker, root = os.path.join(scratch, "up"), os.path.join(scratch, "store")
+    first = M.summary_run(prompts, FailingOnce(marker), root).collect()
+    assert first and all(r["error"] and r["summary"] is None for r in first)
+    open(marker, "w").close()
+    second = M.summary_run(prompts, FailingOnce(marker), root).collect()
+    assert len(second) == len(first) and all(r["error"] is None and r["summary"] == "summary" for r in second)

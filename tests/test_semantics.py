@@ -239,13 +239,17 @@ def test_sentiment_options_list_only_known_values_in_scale_order(spark):
                                                                      ("Mixed", "Mixte")]
 
 
-def test_oversized_configuration_table_is_rejected_before_collecting(spark):
-    from surveyscope import spec as spec_module
+def test_long_stop_word_list(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    many = ["dans" + a + b + c for a in letters for b in letters for c in letters] + ["dans", "l'avis"]
+    spec = make_spec(stop_words=many)
+    verb = V.verbatims_long(P.current_responses(responses(spark, [{"text_experience": "dans dansabc jardin"}]), spec), spec)
+    assert [r["word"] for r in W.text_tokens(verb, spec).collect()] == ["jardin"]
 
-    good = {name: spark.createDataFrame([], "x string") for name in spec_module.CONFIG_TABLES}
-    good["stop_words"] = spark.range(spec_module.MAX_CONFIG_ROWS + 5).selectExpr("CAST(id AS STRING) AS word")
-    with pytest.raises(ValueError, match="stop_words"):
-        spec_module.spec_from_tables(good)
+
+def test_a_line_break_after_digits_is_no_number(spark):
+    df = spark.createDataFrame([("8\n",), (" 8\t",), ("8",)], "x string")
+    assert [r[0] for r in df.select(parse_number("x")).collect()] == [None, 8.0, 8.0]
 
 
 def test_unknown_channel_falls_back_to_the_first_channel(spark):
