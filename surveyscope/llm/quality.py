@@ -20,21 +20,22 @@ from surveyscope.llm.tables import read
 
 BUCKETS = 1 << 17
 DIMENSIONS = 8
-GRAMS = (2, 3, 4)
+GRAM = 3
 STEPS = 600
 RATE = 2.0
 BATCH = 32
 TRAINING_ROWS = 3000
 THRESHOLD = 0.3
 REPEATED = b"="
-REMEMBERED = 300_000
+REMEMBERED = 500_000
 
 
-def subwords(word: bytes) -> np.ndarray:
+def subwords(word: bytes) -> list[int]:
     """Hash buckets of a word and of its character n-grams, word ends marked."""
     marked = b"<" + word[:100] + b">"
-    grams = {marked[i:i + n] for n in GRAMS for i in range(len(marked) - n + 1)}
-    return np.array([zlib.crc32(g) % BUCKETS for g in grams | {marked}])
+    grams = {marked[i:i + GRAM] for i in range(len(marked) - GRAM + 1)}
+    grams.add(marked)
+    return [zlib.crc32(g) % BUCKETS for g in grams]
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -86,12 +87,13 @@ class Words(dict):
 
     def __init__(self, pulls: np.ndarray):
         super().__init__()
-        self.pulls = pulls
+        self.pulls = pulls.tolist()
 
     def __missing__(self, word: bytes) -> float:
         if len(self) >= REMEMBERED:
             self.clear()
-        self[word] = value = float(self.pulls[subwords(word)].mean())
+        own = subwords(word)
+        self[word] = value = sum(map(self.pulls.__getitem__, own)) / len(own)
         return value
 
 
