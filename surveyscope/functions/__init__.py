@@ -7,7 +7,7 @@ from surveyscope.functions.expressions import (
     format_tenth,
     likert_score,
     lower_text,
-    matched_theme_names,
+    theme_marks,
     theme_candidates,
     month_of,
     parse_number,
@@ -20,6 +20,6 @@ from surveyscope.functions.expressions import (
 
 __all__ = [
     "band", "contains_keyword", "format_score", "format_tenth", "likert_score",
-    "lower_text", "matched_theme_names", "theme_candidates", "month_of", "parse_number", "round_half_even",
+    "lower_text", "theme_marks", "theme_candidates", "month_of", "parse_number", "round_half_even",
     "short_label", "theme_match", "theme_relevance", "word_tokens",
 ]

@@ -140,13 +140,17 @@ def theme_candidates(lowered: str, spec: SurveySpec) -> Column:
     return F.expr(f"array({items})")
 
 
-def matched_theme_names(lowered: str, spec: SurveySpec) -> Column:
-    """Array holding each matched theme's name and null for the others."""
-    if not spec.themes:
-        return F.array().cast("array<string>")
-    items = ", ".join(f"CASE WHEN {theme_match_sql(lowered, t)} THEN {sql_string(t.name)} END"
-                      for t in spec.themes)
-    return F.expr(f"array({items})")
+def theme_marks(lowered: str, spec: SurveySpec) -> Column:
+    """One character per theme, '1' where the text matches it: a short grouping key."""
+    marks = ", ".join(f"if({theme_match_sql(lowered, t)}, '1', '0')" for t in spec.themes)
+    return F.expr(f"concat({marks})") if marks else F.lit("")
+
+
+def marked_themes(marks: str, spec: SurveySpec) -> Column:
+    """Array holding each marked theme's name and null for the others."""
+    items = ", ".join(f"CASE WHEN substring({marks}, {i}, 1) = '1' THEN {sql_string(t.name)} END"
+                      for i, t in enumerate(spec.themes, 1))
+    return F.expr(f"CAST(array({items}) AS ARRAY<STRING>)")
 
 
 def word_tokens(c: Column | str) -> Column:

@@ -10,6 +10,10 @@ Counts per region slice are computed *wide*: one pass over the current
 responses sums a flag per (channel, theme, ...) cell with map-side partial
 aggregation, then the small result is unpivoted.  Every cell of every slice
 exists, zeros included, without joining against a grid of themes.
+
+Reports that need no text in their result can start from the raw export
+(``versions=True``): each row's texts are first reduced to flags, packed into
+integers, and only those few bytes are shuffled to pick the current version.
 """
 
 from __future__ import annotations
@@ -21,16 +25,15 @@ from pyspark.sql import functions as F
 
 from surveyscope.functions.expressions import (
     lower_text,
-    matched_theme_names,
     theme_candidates,
     month_of,
     parse_number,
-    keyword_sql,
     sql_name,
     sql_string,
     theme_match,
     theme_match_sql,
 )
+from surveyscope.operators.responses import current_responses
 from surveyscope.operators.slices import aggregate_by_region_slices
 from surveyscope.spec import SurveySpec
 
@@ -70,26 +73,20 @@ def explode_themes(verbatims: DataFrame, spec: SurveySpec) -> DataFrame:
     The lower-cased text is computed once per row; the per-theme relevance
     sums are plain code-generated expressions, exploded and filtered.  The
     outer explode keeps the optimizer from inferring a ``size(...) > 0``
-    filter that would evaluate every keyword test a second time.
+    filter that would evaluate every keyword test a second time.  The rows of
+    ``scored_verbatims`` bring their relevances along and hold no text.
     """
-    lowered = verbatims.withColumn("_lt", lower_text("text"))
-    rows = lowered.withColumn("_tc", F.explode_outer(theme_candidates("_lt", spec))).drop("_lt")
+    if "_tc" in verbatims.columns:
+        rows = verbatims.withColumn("_tc", F.explode_outer("_tc"))
+    else:
+        lowered = verbatims.withColumn("_lt", lower_text("text"))
+        rows = lowered.withColumn("_tc", F.explode_outer(theme_candidates("_lt", spec))).drop("_lt")
     return (rows.where(F.col("_tc.relevance") > 0)
             .withColumn("theme", F.col("_tc.theme"))
             .withColumn("relevance", F.col("_tc.relevance").cast("int"))
             .drop("_tc"))
 
 
-def with_theme_names(verbatims: DataFrame, spec: SurveySpec, keep_lowered: bool = False) -> DataFrame:
-    """Adds ``_themes``: matched theme names, null for unmatched themes.
-
-    With ``keep_lowered`` the lower-cased text stays available as ``_lt``.
-    """
-    lowered = verbatims.withColumn("_lt", lower_text("text"))
-    out = lowered.withColumn("_themes", matched_theme_names("_lt", spec))
-    return out if keep_lowered else out.drop("_lt")
-
-
 def theme_tagging(verbatims: DataFrame, spec: SurveySpec) -> DataFrame:
     """One row per (response, channel, theme) the text matches."""
     return explode_themes(verbatims, spec).select(spec.id_column, "channel", "theme",
@@ -187,16 +184,75 @@ def sentiment_options(current: DataFrame, spec: SurveySpec) -> DataFrame:
 # wide per-slice counts
 # ---------------------------------------------------------------------------
 
-def _text_frame(current: DataFrame, spec: SurveySpec, keys: dict[str, Column],
-                sentiments: bool = False) -> DataFrame:
-    """Keys plus lower-cased text (and raw text/sentiment) per channel."""
-    cols = [e.alias(n) for n, e in keys.items()]
+FLAGS_PER_LONG = 62
+
+
+def _any_keyword(lowered: str, keywords: Sequence[str]) -> str:
+    """SQL: the text contains one of the keywords, as a loop over them.
+
+    Hundreds of separate tests in one generated method are more than the JVM
+    compiles, so each row would run in its bytecode interpreter.
+    """
+    return f"exists(array({', '.join(map(sql_string, keywords))}), k -> contains({lowered}, k))" if keywords else "false"
+
+
+def _reduced(df: DataFrame, kept: Sequence[str], computed: dict[str, str]) -> DataFrame:
+    """The ``kept`` columns and the ``computed`` SQL expressions of every row.
+
+    The outer ``inline`` of one struct keeps the optimizer from moving the
+    expressions into a later aggregation, which would then sort whole texts.
+    """
+    fields = ", ".join(f"'{name}', {sql}" for name, sql in computed.items())
+    return df.selectExpr(*map(sql_name, dict.fromkeys(kept)), *([f"inline_outer(array(named_struct({fields})))"] if computed else []))
+
+
+def _text_flags(responses: DataFrame, spec: SurveySpec, keys: dict[str, Column], flags: dict[str, str],
+                versions: bool) -> tuple[DataFrame, dict[str, str]]:
+    """The keys and flags of every current response, and the SQL test of each flag.
+
+    ``flags`` maps names to SQL conditions over each channel's text ``_t0``,
+    ``_t1``..., its lower-cased form ``_lt0``... and its sentiment ``_s0``...
+    They are packed into long columns before the current version is picked.
+    """
+    ids = [spec.id_column, spec.updated_column] if versions else []
+    cols = [F.col(c) for c in ids] + [e.alias(n) for n, e in keys.items() if n not in ids]
     for ci, c in enumerate(spec.channels):
         cols.append(F.col(f"`{c.text_column}`").cast("string").alias(f"_t{ci}"))
         cols.append(lower_text(F.col(f"`{c.text_column}`")).alias(f"_lt{ci}"))
-        if sentiments:
-            cols.append(F.col(f"`{c.sentiment_column}`").cast("string").alias(f"_s{ci}"))
-    return current.select(*cols)
+        cols.append(F.col(f"`{c.sentiment_column}`").cast("string").alias(f"_s{ci}"))
+    packed, tests = [[] for _ in range(0, len(flags), FLAGS_PER_LONG)], {}
+    for i, (name, condition) in enumerate(flags.items()):
+        word, bit = divmod(i, FLAGS_PER_LONG)
+        packed[word].append(f"if({condition}, {1 << bit}L, 0L)")
+        tests[name] = f"((_w{word} & {1 << bit}L) <> 0L)"
+    rows = _reduced(responses.select(*cols), [*ids, *keys], {f"_w{w}": " | ".join(bits) for w, bits in enumerate(packed)})
+    return (current_responses(rows, spec) if versions else rows), tests
+
+
+def scored_verbatims(raw: DataFrame, spec: SurveySpec) -> DataFrame:
+    """The verbatims of the current responses with their theme relevances in place of their text.
+
+    Takes the raw export: a row's texts are reduced to one bit per channel and
+    keyword before the current version is picked.
+    """
+    keywords = spec.keywords()
+    flags = {f"_g{ci}": f"_t{ci} IS NOT NULL" for ci in range(len(spec.channels))}
+    flags |= {f"_k{ci}_{ki}": _any_keyword(f"_lt{ci}", [kw])
+              for ci in range(len(spec.channels)) for ki, kw in enumerate(keywords)}
+    keys = {spec.region_column: F.col(spec.region_column)}
+    keys |= {f"_sent{ci}": F.col(f"`{c.sentiment_column}`").cast("string") for ci, c in enumerate(spec.channels)}
+    rows, has = _text_flags(raw, spec, keys, flags, versions=True)
+    index = {kw: i for i, kw in enumerate(keywords)}
+    cells = []
+    for ci, c in enumerate(spec.channels):
+        scores = ", ".join(
+            f"named_struct('theme', {sql_string(t.name)}, 'relevance', "
+            + (" + ".join(f"CAST({has[f'_k{ci}_{index[kw]}']} AS INT)" for kw in t.keywords) or "0") + ")"
+            for t in spec.themes)
+        cells.append(f"named_struct('channel', {sql_string(c.name)}, 'sentiment', _sent{ci}, '_given', {has[f'_g{ci}']}, "
+                     f"'_tc', CAST(array({scores}) AS ARRAY<STRUCT<theme: STRING, relevance: INT>>))")
+    return (rows.select(spec.id_column, spec.region_column, _cells(cells))
+            .where("_given").drop("_given"))
 
 
 def _grouped(frame: DataFrame, spec: SurveySpec, keys: list[str] | None,
@@ -222,25 +278,21 @@ def _count_if(cond_sql: str, name: str) -> Column:
 
 def theme_mentions(current: DataFrame, spec: SurveySpec,
                    keys: dict[str, Column] | None = None,
-                   with_text_counts: bool = False) -> DataFrame:
+                   with_text_counts: bool = False, versions: bool = False) -> DataFrame:
     """Responses whose channel text mentions each theme, per group.
 
     ``keys`` defaults to the region slices.  With ``with_text_counts`` each
     cell also counts the group's responses with non-blank channel text.
+    With ``versions`` the rows are the raw export.
     """
-    frame = _text_frame(current, spec, _keys(spec, keys))
-    key_names = list(_keys(spec, keys).keys())
-    flags, aggs = [], []
+    flags = {}
     for ci, _ in enumerate(spec.channels):
         for ti, t in enumerate(spec.themes):
-            flags.append(f"{theme_match_sql(f'_lt{ci}', t)} AS _f{ci}_{ti}")
-            aggs.append(_count_if(f"_f{ci}_{ti}", f"_m{ci}_{ti}"))
+            flags[f"_m{ci}_{ti}"] = _any_keyword(f"_lt{ci}", t.keywords)
         if with_text_counts:
-            flags.append(f"(_t{ci} IS NOT NULL AND NOT _t{ci} RLIKE {sql_string('(?U)' + BLANK_PATTERN)})"
-                         f" AS _b{ci}")
-            aggs.append(_count_if(f"_b{ci}", f"_nt{ci}"))
-    flagged = frame.selectExpr(*[sql_name(k) for k in key_names], *flags)
-    wide, names = _grouped(flagged, spec, None if keys is None else key_names, aggs)
+            flags[f"_nt{ci}"] = f"_t{ci} IS NOT NULL AND NOT _t{ci} RLIKE {sql_string('(?U)' + BLANK_PATTERN)}"
+    rows, has = _text_flags(current, spec, _keys(spec, keys), flags, versions)
+    wide, names = _grouped(rows, spec, keys and list(keys), [_count_if(test, name) for name, test in has.items()])
     cells = []
     for ci, c in enumerate(spec.channels):
         for ti, t in enumerate(spec.themes):
@@ -255,26 +307,22 @@ def _in_list(values: list[str]) -> str:
     return "(" + ", ".join(sql_string(v) for v in values) + ")"
 
 
-def sentiment_shares(current: DataFrame, spec: SurveySpec) -> DataFrame:
+def sentiment_shares(current: DataFrame, spec: SurveySpec, versions: bool = False) -> DataFrame:
     """Whole-number positive, negative and mixed shares per slice, channel and theme."""
-    frame = _text_frame(current, spec, _keys(spec, None), sentiments=True)
     groups = {p: spec.polarity_values(p) for p in ("positive", "negative", "mixed")}
-    region = spec.region_column
-    flags, aggs = [], []
+    flags, aggs = {}, []
     for ci, _ in enumerate(spec.channels):
+        flags[f"_l{ci}"] = f"_s{ci} IS NOT NULL"
         for p, values in groups.items():
-            cond = f"_s{ci} IN {_in_list(values)}" if values else "false"
-            flags.append(f"coalesce({cond}, false) AS _p{ci}_{p}")
+            flags[f"_{p}{ci}"] = f"_s{ci} IN {_in_list(values)}" if values else "false"
         for ti, t in enumerate(spec.themes):
-            flags.append(f"{theme_match_sql(f'_lt{ci}', t)} AS _f{ci}_{ti}")
-    flagged = frame.selectExpr(sql_name(region), *[f"_s{ci}" for ci in range(len(spec.channels))],
-                               *flags)
+            flags[f"_f{ci}_{ti}"] = _any_keyword(f"_lt{ci}", t.keywords)
+    rows, has = _text_flags(current, spec, _keys(spec, None), flags, versions)
     for ci, _ in enumerate(spec.channels):
         for ti, _ in enumerate(spec.themes):
-            aggs.append(_count_if(f"_f{ci}_{ti} AND _s{ci} IS NOT NULL", f"_l{ci}_{ti}"))
-            for p in groups:
-                aggs.append(_count_if(f"_f{ci}_{ti} AND _p{ci}_{p}", f"_{p}{ci}_{ti}"))
-    wide, names = _grouped(flagged, spec, None, aggs)
+            for kind in ("l", *groups):
+                aggs.append(_count_if(f"{has[f'_f{ci}_{ti}']} AND {has[f'_{kind}{ci}']}", f"_{kind}{ci}_{ti}"))
+    wide, names = _grouped(rows, spec, None, aggs)
 
     def pct(n: str, total: str) -> str:
         return f"CAST(CASE WHEN {total} > 0 THEN rint(({n} / {total}) * 100.0) ELSE 0 END AS INT)"
@@ -294,23 +342,21 @@ def sentiment_shares(current: DataFrame, spec: SurveySpec) -> DataFrame:
                     "mixed_pct"))
 
 
-def slice_report(current: DataFrame, spec: SurveySpec) -> DataFrame:
+def slice_report(current: DataFrame, spec: SurveySpec, versions: bool = False) -> DataFrame:
     """Verbatim count of every verbatim slice, zero slices and roll-ups included."""
-    frame = _text_frame(current, spec, _keys(spec, None), sentiments=True)
     options = [None] + [s.value for s in spec.sentiments]
-    region = spec.region_column
-    flags, aggs = [], []
+    flags, aggs = {}, []
     for ci, _ in enumerate(spec.channels):
+        for oi, opt in enumerate(options):
+            flags[f"_o{ci}_{oi}"] = f"_t{ci} IS NOT NULL" + ("" if opt is None else f" AND _s{ci} = {sql_string(opt)}")
         for ti, t in enumerate(spec.themes):
-            flags.append(f"(_t{ci} IS NOT NULL AND {theme_match_sql(f'_lt{ci}', t)}) AS _f{ci}_{ti}")
-    flagged = frame.selectExpr(sql_name(region), *[f"_s{ci}" for ci in range(len(spec.channels))],
-                               *flags)
+            flags[f"_f{ci}_{ti}"] = _any_keyword(f"_lt{ci}", t.keywords)
+    rows, has = _text_flags(current, spec, _keys(spec, None), flags, versions)
     for ci, _ in enumerate(spec.channels):
         for ti, _ in enumerate(spec.themes):
-            for oi, opt in enumerate(options):
-                cond = f"_f{ci}_{ti}" if opt is None else f"_f{ci}_{ti} AND _s{ci} = {sql_string(opt)}"
-                aggs.append(_count_if(cond, f"_n{ci}_{ti}_{oi}"))
-    wide, names = _grouped(flagged, spec, None, aggs)
+            for oi, _ in enumerate(options):
+                aggs.append(_count_if(f"{has[f'_f{ci}_{ti}']} AND {has[f'_o{ci}_{oi}']}", f"_n{ci}_{ti}_{oi}"))
+    wide, names = _grouped(rows, spec, None, aggs)
     cells = []
     for ci, c in enumerate(spec.channels):
         for ti, t in enumerate(spec.themes):
@@ -323,18 +369,13 @@ def slice_report(current: DataFrame, spec: SurveySpec) -> DataFrame:
 
 
 def keyword_hits(current: DataFrame, spec: SurveySpec,
-                 keys: dict[str, Column] | None = None) -> DataFrame:
+                 keys: dict[str, Column] | None = None, versions: bool = False) -> DataFrame:
     """Verbatims hit by each keyword of each theme, per group (region slices by default) and channel."""
-    frame = _text_frame(current, spec, _keys(spec, keys))
-    key_names = list(_keys(spec, keys).keys())
     keywords = spec.keywords()
-    flags, aggs = [], []
-    for ci, _ in enumerate(spec.channels):
-        for ki, kw in enumerate(keywords):
-            flags.append(f"{keyword_sql(f'_lt{ci}', kw)} AS _k{ci}_{ki}")
-            aggs.append(_count_if(f"_k{ci}_{ki}", f"_h{ci}_{ki}"))
-    flagged = frame.selectExpr(*[sql_name(k) for k in key_names], *flags)
-    wide, names = _grouped(flagged, spec, None if keys is None else key_names, aggs)
+    flags = {f"_h{ci}_{ki}": _any_keyword(f"_lt{ci}", [kw])
+             for ci in range(len(spec.channels)) for ki, kw in enumerate(keywords)}
+    rows, has = _text_flags(current, spec, _keys(spec, keys), flags, versions)
+    wide, names = _grouped(rows, spec, keys and list(keys), [_count_if(test, name) for name, test in has.items()])
     index = {kw: i for i, kw in enumerate(keywords)}
     cells = [f"named_struct('channel', {sql_string(c.name)}, 'theme', {sql_string(t.name)}, "
              f"'keyword', {sql_string(kw)}, 'hits', _h{ci}_{index[kw]})"
@@ -348,27 +389,27 @@ def keyword_hits(current: DataFrame, spec: SurveySpec,
             .select(*names, "channel", "theme", "keyword", "hits"))
 
 
-def keyword_hits_by_month(current: DataFrame, spec: SurveySpec) -> DataFrame:
+def keyword_hits_by_month(current: DataFrame, spec: SurveySpec, versions: bool = False) -> DataFrame:
     """Keyword hits per calendar month of submission and channel, zeros included."""
-    return keyword_hits(current, spec, {"month": month_of(spec.submitted_column)})
+    return keyword_hits(current, spec, {"month": month_of(spec.submitted_column)}, versions)
 
 
-def theme_cooccurrence(current: DataFrame, spec: SurveySpec) -> DataFrame:
+def theme_cooccurrence(current: DataFrame, spec: SurveySpec, versions: bool = False) -> DataFrame:
     """Verbatims matching both themes of every theme pair, per slice and channel."""
-    frame = _text_frame(current, spec, _keys(spec, None))
     region = spec.region_column
     themes = sorted(spec.themes, key=lambda t: t.name)
     pairs = [(a, b) for a in range(len(themes)) for b in range(a + 1, len(themes))]
     if not pairs:
-        return frame.select(region, F.lit(None).cast("string").alias("channel"),
+        return current.select(region, F.lit(None).cast("string").alias("channel"),
                             F.lit(None).cast("string").alias("theme_a"),
                             F.lit(None).cast("string").alias("theme_b"),
                             F.lit(0).cast("long").alias("n_both")).where(F.lit(False))
-    flags = [f"{theme_match_sql(f'_lt{ci}', t)} AS _f{ci}_{ti}"
-             for ci in range(len(spec.channels)) for ti, t in enumerate(themes)]
-    aggs = [_count_if(f"_f{ci}_{a} AND _f{ci}_{b}", f"_c{ci}_{a}_{b}")
+    flags = {f"_f{ci}_{ti}": _any_keyword(f"_lt{ci}", t.keywords)
+             for ci in range(len(spec.channels)) for ti, t in enumerate(themes)}
+    rows, has = _text_flags(current, spec, _keys(spec, None), flags, versions)
+    aggs = [_count_if(f"{has[f'_f{ci}_{a}']} AND {has[f'_f{ci}_{b}']}", f"_c{ci}_{a}_{b}")
             for ci in range(len(spec.channels)) for a, b in pairs]
-    wide, names = _grouped(frame.selectExpr(sql_name(region), *flags), spec, None, aggs)
+    wide, names = _grouped(rows, spec, None, aggs)
     cells = [f"named_struct('channel', {sql_string(c.name)}, 'theme_a', {sql_string(themes[a].name)}, "
              f"'theme_b', {sql_string(themes[b].name)}, 'n_both', _c{ci}_{a}_{b})"
              for ci, c in enumerate(spec.channels) for a, b in pairs]
@@ -376,13 +417,13 @@ def theme_cooccurrence(current: DataFrame, spec: SurveySpec) -> DataFrame:
             .select(*names, "channel", "theme_a", "theme_b", "n_both"))
 
 
-def theme_mentions_by_site(current: DataFrame, spec: SurveySpec) -> DataFrame:
-    return theme_mentions(current, spec, {"site_id": F.col(spec.site_column)})
+def theme_mentions_by_site(current: DataFrame, spec: SurveySpec, versions: bool = False) -> DataFrame:
+    return theme_mentions(current, spec, {"site_id": F.col(spec.site_column)}, versions=versions)
 
 
-def theme_mentions_by_month(current: DataFrame, spec: SurveySpec) -> DataFrame:
+def theme_mentions_by_month(current: DataFrame, spec: SurveySpec, versions: bool = False) -> DataFrame:
     return theme_mentions(current, spec, {"month": month_of(spec.submitted_column)},
-                          with_text_counts=True)
+                          with_text_counts=True, versions=versions)
 
 
 # ---------------------------------------------------------------------------
@@ -391,19 +432,24 @@ def theme_mentions_by_month(current: DataFrame, spec: SurveySpec) -> DataFrame:
 
 def sentiment_counts(verbatims: DataFrame, spec: SurveySpec) -> DataFrame:
     """Raw sentiment values among each (slice, channel, theme)'s verbatims."""
-    rows = (with_theme_names(verbatims.where(F.col("sentiment").isNotNull()), spec)
-            .select(spec.region_column, "channel", "sentiment", F.explode_outer("_themes").alias("theme"))
-            .where(F.col("theme").isNotNull()))
+    rows = explode_themes(verbatims.where(F.col("sentiment").isNotNull()), spec)
     return (aggregate_by_region_slices(rows, spec.region_column, ["channel", "theme", "sentiment"],
                                        [F.count(F.lit(1)).alias("n")])
             .select(spec.region_column, "channel", "theme", "sentiment", "n"))
 
 
-def text_length_stats(verbatims: DataFrame, spec: SurveySpec) -> DataFrame:
-    """Answer counts, blank answers, mean and longest length per slice and channel."""
-    length = F.char_length(F.col("text"))
-    frame = verbatims.select(spec.region_column, "channel", length.alias("_len"),
-                             is_blank(F.col("text")).alias("_blank"))
+def text_length_stats(raw: DataFrame, spec: SurveySpec) -> DataFrame:
+    """Answer counts, blank answers, mean and longest length per slice and channel.
+
+    Takes the raw export; texts are measured before the current version is picked.
+    """
+    blank, sizes, cells = sql_string("(?U)" + BLANK_PATTERN), {}, []
+    for ci, c in enumerate(spec.channels):
+        text = f"CAST({sql_name(c.text_column)} AS STRING)"
+        sizes |= {f"_len{ci}": f"char_length({text})", f"_blank{ci}": f"{text} RLIKE {blank}"}
+        cells.append(f"named_struct('channel', {sql_string(c.name)}, '_len', _len{ci}, '_blank', _blank{ci})")
+    rows = current_responses(_reduced(raw, [spec.id_column, spec.updated_column, spec.region_column], sizes), spec)
+    frame = rows.select(spec.region_column, _cells(cells)).where("_len IS NOT NULL")
     aggs = [F.count(F.lit(1)).alias("n_texts"), F.count_if("_blank").alias("n_blank"),
             F.avg("_len").alias("mean_chars"), F.max("_len").cast("int").alias("max_chars")]
     return (aggregate_by_region_slices(frame, spec.region_column, ["channel"], aggs)

@@ -4,9 +4,9 @@ Tokenising is a regular-expression extraction evaluated in the JVM
 (``regexp_extract_all`` then ``posexplode_outer``; the outer form stops the
 optimizer from adding a ``size(...) > 0`` filter that would run the
 extraction twice).  Word counts are aggregated in
-two levels: first per (region, channel, raw sentiment, theme, word), which
-collapses repeated words on the map side, then the small result is fanned out
-to its region slices and sentiment options and summed again.
+two levels: first per (region, channel, raw sentiment, set of matched themes,
+word), which collapses repeated words on the map side, then the small result is
+fanned out to its themes, region slices and sentiment options and summed again.
 """
 
 from __future__ import annotations
@@ -14,13 +14,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from surveyscope.functions.expressions import CONTENT_WORD_PATTERN, WORD_PATTERN, sql_string, word_tokens
+from surveyscope.functions.expressions import (
+    CONTENT_WORD_PATTERN,
+    WORD_PATTERN,
+    lower_text,
+    marked_themes,
+    sql_string,
+    theme_marks,
+    word_tokens,
+)
 from surveyscope.operators.slices import (
     aggregate_by_region_slices,
     explode_region_slices,
     explode_sentiment_options,
 )
-from surveyscope.operators.verbatims import with_theme_names
 from surveyscope.spec import SurveySpec
 
 SLICE_KEYS = ["region", "channel", "theme", "sentiment"]
@@ -76,13 +83,12 @@ def _pack(rid, pos):
 def word_counts(verbatims: DataFrame, spec: SurveySpec) -> DataFrame:
     """Occurrences and first occurrence of every word in every verbatim slice."""
     rid, region = spec.id_column, spec.region_column
-    tagged = with_theme_names(verbatims, spec, keep_lowered=True)
+    tagged = verbatims.withColumn("_lt", lower_text("text")).withColumn("_themes", theme_marks("_lt", spec))
     toks = tokens(tagged, spec, region, "sentiment", "_themes", lowered="_lt")
-    fine = (toks.select(region, "channel", "sentiment", F.explode_outer("_themes").alias("theme"), "word",
-                        _pack(F.col(rid), F.col("position")).alias("_first"))
-            .where(F.col("theme").isNotNull())
-            .groupBy(region, "channel", "sentiment", "theme", "word")
-            .agg(F.count(F.lit(1)).alias("n"), F.min("_first").alias("_first")))
+    fine = (toks.groupBy(region, "channel", "sentiment", "_themes", "word")
+            .agg(F.count(F.lit(1)).alias("n"), F.min(_pack(F.col(rid), F.col("position"))).alias("_first"))
+            .withColumn("theme", F.explode_outer(marked_themes("_themes", spec)))
+            .where(F.col("theme").isNotNull()).drop("_themes"))
     known = [s.value for s in spec.sentiments]
     fanned = explode_sentiment_options(explode_region_slices(fine, region), known,
                                        sentiment="sentiment", out="_opt")

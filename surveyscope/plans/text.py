@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,13 @@ def _verbatims(s: SurveyInputs, extra: tuple[str, ...] = ()) -> DataFrame:
     return V.verbatims_long(s.current(s.text_columns(*extra)), s.spec, extra=extra)
 
 
+def _channel_verbatims(s: SurveyInputs, channel: str) -> DataFrame:
+    """The verbatims of one channel; the other channels' columns are not read."""
+    one = replace(s.spec, channels=(s.spec.channel(channel) or s.spec.channels[0],))
+    ch = one.channels[0]
+    return V.verbatims_long(s.current([one.region_column, ch.text_column, ch.sentiment_column]), one)
+
+
 def verbatims_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every non-null free-text answer of every current response, with its sentiment."""
     return _verbatims(SurveyInputs(spark, tables_dir))
@@ -36,19 +45,19 @@ def verbatim_slice(spark: SparkSession, tables_dir: str,
     s = SurveyInputs(spark, tables_dir)
     sp = s.spec
     ch = sp.channel(channel) or sp.channels[0]
-    return V.verbatim_slice(_verbatims(s), sp, theme, ch.name, region, sentiment_label,
+    return V.verbatim_slice(_channel_verbatims(s, ch.name), sp, theme, ch.name, region, sentiment_label,
                             region_absent=is_absent(s.raw, sp.region_column),
                             sentiment_absent=is_absent(s.raw, ch.sentiment_column))
 
 
 def theme_tagging(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = SurveyInputs(spark, tables_dir)
-    return V.theme_tagging(_verbatims(s), s.spec)
+    return V.theme_tagging(V.scored_verbatims(s.raw, s.spec), s.spec)
 
 
 def keyword_relevance(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = SurveyInputs(spark, tables_dir)
-    return V.keyword_relevance(_verbatims(s), s.spec)
+    return V.keyword_relevance(V.scored_verbatims(s.raw, s.spec), s.spec)
 
 
 def untagged_verbatims(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,47 +73,47 @@ def sentiment_options(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def theme_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = SurveyInputs(spark, tables_dir)
-    return V.theme_mentions(s.current(s.text_columns()), s.spec)
+    return V.theme_mentions(s.raw, s.spec, versions=True)
 
 
 def theme_mentions_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = SurveyInputs(spark, tables_dir)
-    return V.theme_mentions_by_site(s.current(s.text_columns(s.spec.site_column)), s.spec)
+    return V.theme_mentions_by_site(s.raw, s.spec, versions=True)
 
 
 def theme_mentions_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = SurveyInputs(spark, tables_dir)
-    return V.theme_mentions_by_month(s.current(s.text_columns(s.spec.submitted_column)), s.spec)
+    return V.theme_mentions_by_month(s.raw, s.spec, versions=True)
 
 
 def sentiment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = SurveyInputs(spark, tables_dir)
-    return V.sentiment_counts(_verbatims(s), s.spec)
+    return V.sentiment_counts(V.scored_verbatims(s.raw, s.spec), s.spec)
 
 
 def sentiment_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = SurveyInputs(spark, tables_dir)
-    return V.sentiment_shares(s.current(s.text_columns()), s.spec)
+    return V.sentiment_shares(s.raw, s.spec, versions=True)
 
 
 def slice_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = SurveyInputs(spark, tables_dir)
-    return V.slice_report(s.current(s.text_columns()), s.spec)
+    return V.slice_report(s.raw, s.spec, versions=True)
 
 
 def keyword_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = SurveyInputs(spark, tables_dir)
-    return V.keyword_hits(s.current(s.text_columns()), s.spec)
+    return V.keyword_hits(s.raw, s.spec, versions=True)
 
 
 def theme_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = SurveyInputs(spark, tables_dir)
-    return V.theme_cooccurrence(s.current(s.text_columns()), s.spec)
+    return V.theme_cooccurrence(s.raw, s.spec, versions=True)
 
 
 def text_length_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = SurveyInputs(spark, tables_dir)
-    return V.text_length_stats(_verbatims(s), s.spec)
+    return V.text_length_stats(s.raw, s.spec)
 
 
 def duplicate_verbatims(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,7 +202,7 @@ def theme_filter(spark: SparkSession, tables_dir: str, theme: str = "2. Freedom
                  channel: str = "experience") -> DataFrame:
     """Verbatims of one channel whose text matches one theme (an unknown theme keeps all)."""
     s = SurveyInputs(spark, tables_dir)
-    return V.verbatim_slice(_verbatims(s), s.spec, theme, channel, None, None)
+    return V.verbatim_slice(_channel_verbatims(s, channel), s.spec, theme, channel, None, None)
 
 
 def sentiment_filter(spark: SparkSession, tables_dir: str, sentiment_label: str = "Positif",
@@ -201,7 +210,7 @@ def sentiment_filter(spark: SparkSession, tables_dir: str, sentiment_label: str
     """Verbatims of one channel with the sentiment behind one display label."""
     s = SurveyInputs(spark, tables_dir)
     ch = s.spec.channel(channel) or s.spec.channels[0]
-    return V.verbatim_slice(_verbatims(s), s.spec, None, ch.name, None, sentiment_label,
+    return V.verbatim_slice(_channel_verbatims(s, ch.name), s.spec, None, ch.name, None, sentiment_label,
                             sentiment_absent=is_absent(s.raw, ch.sentiment_column))
 
 
@@ -230,4 +239,4 @@ def text_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keyword_hits_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyword hits per month and channel, to see which lexicon terms rise or fade."""
     s = SurveyInputs(spark, tables_dir)
-    return V.keyword_hits_by_month(s.current(s.text_columns(s.spec.submitted_column)), s.spec)
+    return V.keyword_hits_by_month(s.raw, s.spec, versions=True)

@@ -59,3 +59,28 @@ def test_top_k_reports_limit_each_slice_before_the_shuffle(spark, name):
 def test_word_counts_aggregate_with_hash_maps(spark):
     plan = plan_text(text.word_counts(spark, str(data_root() / "odd")))
     assert plan.count("HashAggregate") >= 4
+
+
+@pytest.mark.parametrize("name", [
+    "theme_mentions", "theme_mentions_by_site", "theme_mentions_by_month", "keyword_hits", "keyword_hits_by_month",
+    "theme_cooccurrence", "sentiment_shares", "slice_report", "sentiment_counts", "text_length_stats",
+    "theme_tagging", "keyword_relevance"])
+def test_counts_and_tags_pick_the_current_version_without_texts(spark, name):
+    spark.conf.set("spark.sql.debug.maxToStringFields", "10000")
+    try:
+        plan = plan_text(getattr(text, name)(spark, str(data_root() / "odd")))
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    picks = [line for line in plan.splitlines() if "partial_max(struct(updated_at" in line]
+    assert picks and not any("text_" in line for line in picks)
+
+
+@pytest.mark.parametrize("name", ["verbatim_slice", "theme_filter", "sentiment_filter"])
+def test_single_channel_reports_read_one_channel(spark, name):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    try:
+        plan = plan_text(getattr(text, name)(spark, str(data_root() / "odd")))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    schema = plan.split("ReadSchema: ", 1)[1].splitlines()[0]
+    assert "text_experience" in schema and "text_reco" not in schema and "text_suggest" not in schema
