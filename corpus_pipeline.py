@@ -13,8 +13,8 @@ from surveyscope.llm import decontamination, packing, quality, repeats, simhash
 from surveyscope.llm.tables import read, stored
 from surveyscope.llm.tokens import vocabulary
 
-# About 50 words: shorter repeats are common phrases, longer ones boilerplate.
-PASSAGE_BYTES = 280
+# Repeats of up to 50 words are common phrases, longer ones boilerplate.
+PASSAGE_WORDS = 50
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -33,9 +33,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def cut_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without the passages that other documents or places repeat."""
-    cut = repeats.without_repeats(docs, PASSAGE_BYTES)
-    # A cut can split a character; make_valid_utf8 would mark it, so the stray bytes go.
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
+    cut = repeats.without_passages(docs, PASSAGE_WORDS)
+    text = F.replace(F.col("kept"), F.lit("\ufffd"), F.lit(""))
     fresh = {"text": text, "n_chars": F.length(text).cast("long")}
     return cut.select(*(fresh.get(c, F.col(f"row.`{c}`") if c != "text" else text).alias(c) for c in docs.columns))
 

@@ -12,10 +12,14 @@ it many times over. Here content decides which short pieces can share a passage:
    neighbours. A prefix of ``length`` bytes is a repeat.
 
 Spark's exchange files carry the regions from one step to the next.
+
+Passages counted in words are found by the same anchors, over words instead of
+bytes: windows around an anchor that occurs once are done, all others are counted.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,11 +37,20 @@ AT_ONCE = 1 << 19
 SYMBOLS = np.random.default_rng(1).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 BASE = 0x9E3779B97F4A7C15
 
+# Scripts written without blanks: about 2 Chinese or Japanese characters make a
+# word, about 4 Thai, Lao, Tibetan, Burmese or Khmer ones.
+PAIRED = "\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+QUARTERED = "\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff"
+# One such character, or a word less the marks around it, or marks that stand alone.
+UNIT = re.compile(f"([{QUARTERED}])|([{PAIRED}])|"
+                  f"([^\\W{PAIRED}{QUARTERED}](?:[^\\s{PAIRED}{QUARTERED}]*[^\\W{PAIRED}{QUARTERED}])?|(?<!\\S)[^\\w\\s]+(?!\\S))")
+QUARTERS = np.array([0, 1, 2, 4])
+
 
 def _grams(data: np.ndarray, size: int) -> np.ndarray:
-    """A hash of every run of ``size`` bytes, joined from runs of doubling length."""
+    """A hash of every run of ``size`` bytes or word hashes, joined from runs of doubling length."""
     parts, step, power = [], 1, BASE
-    run, left = SYMBOLS[data], size
+    run, left = SYMBOLS[data] if data.dtype == np.uint8 else data, size
     while True:
         if left & 1:
             parts.append((run, step, power))
@@ -56,7 +69,7 @@ def _grams(data: np.ndarray, size: int) -> np.ndarray:
     return total ^ total >> np.uint64(29)
 
 
-def anchors(data: bytes, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+def anchors(whole: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """(first window, last window, anchor place, anchor hash) of all regions of a text, in batches.
 
     Of equal hashes in a window the leftmost is the anchor. Very long texts are
@@ -64,8 +77,7 @@ def anchors(data: bytes, length: int) -> Iterator[tuple[np.ndarray, np.ndarray,
     """
     size = length // 4
     span, low = length - size + 1, np.uint64((1 << 20) - 1)
-    whole = np.frombuffer(data, np.uint8)
-    for start in range(0, max(len(data) - length + 1, 0), AT_ONCE):
+    for start in range(0, max(len(whole) - length + 1, 0), AT_ONCE):
         grams = _grams(whole[start:start + AT_ONCE + length - 1], size)
         least, step = grams & ~low | np.arange(len(grams), dtype=np.uint64), 1
         while 2 * step <= span:
@@ -84,7 +96,7 @@ def _regions(docs: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             for doc, value in zip(batch["doc"], batch["body"]):
                 text = _key(value)
-                for first, last, place, anchor in anchors(value, length):
+                for first, last, place, anchor in anchors(np.frombuffer(value, np.uint8), length):
                     content = [xxhash.xxh3_64_intdigest(value[a:b + length], p - a) for a, b, p in zip(first.tolist(), last.tolist(), place.tolist())]
                     yield pd.DataFrame({"doc": doc, "text": text, "first": first, "last": last, "place": place, "anchor": anchor,
                                         "content": np.array(content, np.uint64).view(np.int64)})
@@ -268,6 +280,81 @@ def _cut(body: bytes, spans: np.ndarray | None) -> tuple[int, int, int, bytes]:
     return len(body), len(body) - len(kept), runs, kept
 
 
+def passages(text: str, words: int) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """(units, starts, ends) of a text: its words, and the shortest passage of over ``words`` words from each word on.
+
+    Words too near the end for such a passage start none.
+    """
+    found = [(m.start(), m.end(), m.lastindex) for m in UNIT.finditer(text)]
+    if not found:
+        return [], np.empty(0, int), np.empty(0, int)
+    starts, ends, kinds = np.array(found).T
+    total = np.append(0, np.cumsum(QUARTERS[kinds]))
+    last = np.searchsorted(total, total[:-1] + 4 * words, "right") - 1
+    last = last[last < len(starts)]
+    return [text[a:b] for a, b, _ in found], starts[:len(last)], ends[last]
+
+
+def _word_regions(docs: DataFrame, words: int, whole: bool) -> DataFrame:
+    """(anchor) of every run of passages with one anchor; if ``whole``, also where they are and their hashes."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for doc, text in zip(batch["doc"], batch["body"]):
+                units, starts, ends = passages(text, words)
+                if not len(starts):
+                    continue
+                hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, units), np.uint64, len(units))
+                # A passage holds more than ``words`` units, so its first ones choose the anchor.
+                for first, last, _, anchor in anchors(hashes[:len(starts) + words], words + 1):
+                    rows = pd.DataFrame({"anchor": anchor})
+                    if whole:
+                        rows["doc"], rows["text"], rows["first"] = doc, _key(text.encode()), first
+                        places = zip(starts[first[0]:last[-1] + 1].tolist(), ends[first[0]:last[-1] + 1].tolist())
+                        windows = np.array([xxhash.xxh3_64_intdigest(text[a:b]) for a, b in places], np.uint64).view(np.int64)
+                        rows["windows"] = np.split(windows, first[1:] - first[0])
+                    yield rows
+
+    body = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(0).cast("long"))
+    return docs.select(doc.alias("doc"), body.alias("body")) \
+        .mapInPandas(_batched(run), "anchor long" + ", doc long, text long, first int, windows array<long>" * whole)
+
+
+def without_passages(docs: DataFrame, words: int) -> DataFrame:
+    """(row, kept) of every row of ``docs``: the text without repeated passages of over ``words`` words.
+
+    ``row`` holds the columns of ``docs`` but text. A passage goes from the start
+    of a word to the end of one and is repeated if the same characters stand
+    elsewhere, in the same document or another. Null texts are empty; each of
+    several equal rows loses what the others repeat.
+    """
+    known = stored(_word_regions(docs, words, False).groupBy("anchor").count().where("count > 1").select("anchor"), "anchors")
+    windows = _word_regions(docs, words, True).join(known, "anchor", "left_semi") \
+        .select("doc", "text", "first", F.posexplode("windows").alias("at", "window")) \
+        .select("doc", "text", (F.col("first") + F.col("at")).alias("start"), "window")
+    windows = stored(windows, "windows")
+    often = stored(windows.groupBy("window").count().where("count > 1").select("window"), "repeated")
+    found = windows.join(often, "window", "left_semi").groupBy("doc", "text").agg(F.collect_set("start").alias("found"))
+
+    @F.pandas_udf("string")
+    def run(bodies: pd.Series, found: pd.Series) -> pd.Series:
+        return pd.Series([_without(zstandard.decompress(b).decode(), f, words) for b, f in zip(bodies, found)], dtype=object)
+
+    return _squeezed(docs).join(found, ["doc", "text"], "left").select("row", run("body", "found").alias("kept"))
+
+
+def _without(text: str, found: np.ndarray | None, words: int) -> str:
+    """The text without the passages that start at the words ``found``."""
+    if found is None:
+        return text
+    _, starts, ends = passages(text, words)
+    found, out, at = np.sort(found), [], 0
+    for start, end in zip(starts[found].tolist(), ends[found].tolist()):
+        out.append(text[at:start])
+        at = end
+    return "".join([*out, text[at:]])
+
+
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the removal of repeated passages leaves of every document."""
     return without_repeats(read(spark, tables_dir, "documents")) \

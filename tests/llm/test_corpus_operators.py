@@ -97,6 +97,20 @@ def test_repeats_equal_a_table_of_all_strings(spark, monkeypatch, crowd):
     assert [tuple(r)[1:] for r in rows] == covered([(t or "").encode() for t in texts], 40)
 
 
+def test_passages_of_over_fifty_words_go_however_short_the_words(spark):
+    rng = random.Random(8)
+    short = " ".join(rng.choices("abcdefghij", k=51))
+    long, more = (" ".join(f"{rng.choice(WORDS)}{rng.randrange(10**9)}" for _ in range(n)) for n in (50, 30))
+    han, thai = ("".join(chr(rng.randrange(a, a + 40)) for _ in range(n)) for a, n in ((0x4E00, 102), (0xE01, 204)))
+    texts = [f"One ({short}). End", f"Two {short}, last", f"x {long} y", f"z {long} {more} w", f"u {more} v", f"é{han}", f"ü {han}",
+             f"p {han[:98]} q", f"1 {thai}", f"2 {thai}!", f"{short[:-2]} k", None, "", "same same " * 40]
+    rows = repeats.without_passages(documents(spark, texts), 50).orderBy("row.doc_id").collect()
+    kept = ["One (). End", "Two , last", *texts[2:5], "é", "ü ", texts[7], "1 ", "2 !", texts[10], "", "", " "]
+    assert [r["kept"] for r in rows] == kept
+    cut = corpus_pipeline.cut_passages(spark, documents(spark, texts), "").orderBy("doc_id").collect()
+    assert [(r["text"], r["n_chars"]) for r in cut] == [(t, len(t)) for t in kept]
+
+
 def test_page_text_by_markup_and_difference(spark):
     frame = "<div>Site of the mill</div><div>Call us</div>{}<div>Terms apply</div>"
     pages = [
