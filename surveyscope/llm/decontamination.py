@@ -66,17 +66,19 @@ class Items:
 
     def search(self, text: str) -> Iterator[tuple[int, int]]:
         """(item_id, edits) of every item that the text holds."""
-        text, open_until, best = clean(text), {}, {}
+        text, looked_at, best = clean(text), set(), {}
         for last, found in self.finder.iter(text):
             for n, at, size in found:
                 item = self.items[n][1]
                 budget = int(len(item) * self.share)
                 start = last + 1 - size - at
-                if best.get(n) == 0 or start <= open_until.get(n, -1 << 60):
+                # Starts are looked at in blocks, each once: one passage covers all that begin a budget around the block.
+                block = start // (budget + 1)
+                if best.get(n) == 0 or (n, block) in looked_at:
                     continue
-                # A later piece of the same passage starts at most two budgets away: look once.
+                looked_at.add((n, block))
+                start = block * (budget + 1)
                 passage = text[max(0, start - budget):start + len(item) + 3 * budget]
-                open_until[n] = start + budget if budget else start
                 edits, _ = closest(item, passage)
                 if edits <= budget and edits < best.get(n, budget + 1):
                     best[n] = edits

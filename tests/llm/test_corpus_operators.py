@@ -244,6 +244,18 @@ def test_leaks_with_and_without_edits(spark, monkeypatch):
     assert found == {(0, 1, 0), (1, 1, 2), (5, 1, 0)}
 
 
+def test_leak_with_equal_pieces_and_edits_at_its_beginning():
+    rng = random.Random(9)
+    parts = ["".join(rng.choices("abcdefghijklmnop", k=19)) for _ in range(12)]
+    parts[3] = parts[0]
+    item = "".join(parts)
+    edited = "".join(p[:9] + "z" + p[10:] if i < 3 else p for i, p in enumerate(parts))
+    block = decontamination.Items([(1, item)], 0.05)
+    for before in range(30):
+        assert list(block.search("y" * before + edited + " and more")) == [(1, 3)]
+        assert list(block.search("y" * before + "z" * 8 + item[11:] + "y" * 40)) == [(1, 11)]
+
+
 def test_archives_give_back_every_page(spark):
     big = "<p>" + "mill " * 300
     pages = [(1, "http://a.example/ä b", big), (2, None, big), (3, "http://a.example", "small"), (4, "u", "small"), (5, "u", None), (6, "u", "a\r\n\r\nb" * 400)]
