@@ -28,11 +28,12 @@ TRAINING_ROWS = 3000
 THRESHOLD = 0.3
 REPEATED = b"="
 REMEMBERED = 500_000
+REMEMBERED_BYTES = 100
 
 
 def subwords(word: bytes) -> list[int]:
     """Hash buckets of a word and of its character n-grams, word ends marked."""
-    marked = b"<" + word[:100] + b">"
+    marked = b"<" + word + b">"
     grams = {marked[i:i + GRAM] for i in range(len(marked) - GRAM + 1)}
     grams.add(marked)
     return [zlib.crc32(g) % BUCKETS for g in grams]
@@ -83,17 +84,22 @@ def train(texts: list[str | None], classes: list[int], seed: int = 7) -> tuple[n
 
 
 class Words(dict):
-    """Each word's average pull, worked out once and remembered up to a fixed number."""
+    """Each word's average pull, worked out once and remembered up to a fixed number.
+
+    Long words, such as whole texts in scripts without blanks, are worked out anew each time.
+    """
 
     def __init__(self, pulls: np.ndarray):
         super().__init__()
         self.pulls = pulls.tolist()
 
     def __missing__(self, word: bytes) -> float:
-        if len(self) >= REMEMBERED:
-            self.clear()
         own = subwords(word)
-        self[word] = value = sum(map(self.pulls.__getitem__, own)) / len(own)
+        value = sum(map(self.pulls.__getitem__, own)) / len(own)
+        if len(word) <= REMEMBERED_BYTES:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[word] = value
         return value
 
 

@@ -281,6 +281,16 @@ def test_quality_of_unseen_documents(spark):
     assert len(rows) == len(texts) and np.mean([r["predicted"] == (r["doc_id"] < 150) for r in unseen]) > 0.95
 
 
+def test_quality_of_texts_without_blanks_depends_on_all_of_them():
+    rng = random.Random(7)
+    start = "".join(chr(rng.randrange(0x4E00, 0x4E80)) for _ in range(40))
+    good, bad = ([start + "".join(chr(rng.randrange(a, a + 60)) for _ in range(200)) for _ in range(40)] for a in (0x5000, 0x6000))
+    pulls, bias = quality.train(good[:30] + bad[:30], [1] * 30 + [0] * 30)
+    words = quality.Words(pulls)
+    assert min(quality.score(words, bias, t) for t in good[30:]) > 0.5 > max(quality.score(words, bias, t) for t in bad[30:])
+    assert not words and quality.score(words, bias, "mill") and list(words) == [b"mill"]
+
+
 def test_empty_tables(spark):
     docs = documents(spark, ["x"]).where("false")
     pages = spark.createDataFrame([], "page_id long, url string, html string")
