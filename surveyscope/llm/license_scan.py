@@ -93,6 +93,13 @@ FORMS = {
 }
 AROUND = 14
 
+# How a grant starts. A name may follow it without the word licence anywhere near.
+GRANT = "(licensed|released|distributed|available|published|shared) under |see |subject to |governed by |covered by "
+# Keywords of names that platforms and ordinary phrases bear too: these need the word licence.
+SHARED = set("common general llama openssl php postgresql python rail ruby vim x11".split())
+# Keywords of names that only licences bear. After "see" and the like, any other name needs the word licence or a version.
+OWN = set("0bsd affero agpl attribution cc cc0 cddl cecill eupl gnu gpl lesser lgpl mpl nc nd noncommercial sa sharealike wtfpl".split())
+
 
 def rules() -> list[tuple[str, str, int, str]]:
     """(label, keyword, rank, pattern) of every rule: each name in each form."""
@@ -100,6 +107,12 @@ def rules() -> list[tuple[str, str, int, str]]:
     return [(label, word, rank, f" {form.format(f'({name})')}(?= )") for rank, form in FORMS.items() for label, word, name in names]
 
 
+def grant_rules() -> list[tuple[str, str, int, str]]:
+    """The rules that hold after the start of a grant without the word licence."""
+    return [(label, word, rank, pattern if rank == 3 or word in OWN else pattern.replace("(?= )", "(?<=[0-9]|clause)(?= )"))
+            for label, word, rank, pattern in rules() if rank in (2, 3) and word not in SHARED]
+
+
 def spaced_words(text: Column) -> Column:
     """The words of a text, each with a blank on either side.
 
@@ -118,14 +131,20 @@ def _blanks(text: Column) -> Column:
 def _statements(words: Column) -> Column:
     """The words around each mention of a licence, blanks single."""
     parts = F.split(F.replace(words, F.lit("  "), F.lit(" ")), " (?=licen[cs]|unlicen[cs])")
-    return F.transform(F.sequence(F.lit(1), F.size(parts) - 1), lambda i: F.concat(
-        F.lit(" "), F.substring_index(F.element_at(parts, i), " ", -AROUND), F.lit(" "),
-        F.substring_index(F.element_at(parts, i + 1), " ", AROUND), F.lit(" ")))
+    return F.transform(F.slice(parts, 2, F.size(parts)), lambda part, i: F.concat(
+        F.lit(" "), F.substring_index(F.element_at(parts, i + 1), " ", -AROUND), F.lit(" "),
+        F.substring_index(part, " ", AROUND), F.lit(" ")))
+
+
+def _grants(words: Column) -> Column:
+    """The words from each start of a grant on, blanks single."""
+    parts = F.split(F.replace(words, F.lit("  "), F.lit(" ")), f" (?={GRANT})")
+    return F.transform(F.slice(parts, 2, F.size(parts)), lambda part: F.concat(F.lit(" "), F.substring_index(part, " ", AROUND), F.lit(" ")))
 
 
-def _detections(statement: Column) -> Column:
+def _detections(statement: Column, rules: list[tuple[str, str, int, str]]) -> Column:
     """What the rules find in one statement, less what a surer or longer find covers."""
-    table = F.array(*(F.struct(*(F.lit(v).alias(k) for k, v in zip(("label", "word", "rank", "pattern"), r))) for r in rules()))
+    table = F.array(*(F.struct(*(F.lit(v).alias(k) for k, v in zip(("label", "word", "rank", "pattern"), r))) for r in rules))
     likely = F.filter(table, lambda r: F.contains(statement, r["word"]))
     found = F.transform(likely, lambda r: F.struct(
         r["label"].alias("label"), r["rank"].alias("rank"), F.regexp_instr(statement, r["pattern"]).alias("start"),
@@ -147,7 +166,7 @@ def licences(docs: DataFrame, phrases: dict[str, str] = PHRASES) -> DataFrame:
     ``phrases`` are searched for word by word in the whole text: n_base counts
     the places, first_word and last_word are the smallest and largest word they
     start at, base_labels names them. ``labels`` adds what the signature rules
-    find around each mention of a licence. ``score`` is the rank of the surest
+    find around each mention of a licence and after each grant. ``score`` is the rank of the surest
     find over the highest rank, at least 0.25 with a phrase, 0 without any.
     Null and empty texts have no words and no labels; repeated rows are judged
     alike; other columns are ignored.
@@ -163,12 +182,13 @@ def licences(docs: DataFrame, phrases: dict[str, str] = PHRASES) -> DataFrame:
         firsts.append(F.when(here, F.floor(_blanks(F.substring_index(words, spaced, 1)) / 2)))
         lasts.append(F.when(here, n_words - F.floor(_blanks(F.substring_index(words, spaced, -1)) / 2) - len(phrase.split())))
         names.append(F.when(here, F.lit(label)))
-    found = F.when(F.contains(words, F.lit("licen")), F.flatten(F.transform(_statements(words), _detections)))
+    found = F.flatten(F.concat(F.transform(_statements(words), lambda s: _detections(s, rules())),
+                               F.transform(_grants(words), lambda s: _detections(s, grant_rules()))))
     rows = rows.select(
         "doc_id", n_words.cast("long").alias("n_words"), reduce(Column.__add__, counts).cast("long").alias("n_base"),
         F.array_min(F.array(*firsts)).cast("long").alias("first_word"), F.array_max(F.array(*lasts)).cast("long").alias("last_word"),
         F.array_distinct(F.array_compact(F.array(*names))).alias("base"),
-        F.coalesce(found, F.array().cast("array<struct<label:string,rank:int,start:int,size:int>>")).alias("found"))
+        found.alias("found"))
     joined = lambda labels: F.array_join(F.array_sort(labels), ",")
     rank = F.coalesce(F.array_max(F.col("found.rank")), F.lit(0)) / F.lit(float(max(FORMS)))
     return rows.select("doc_id", "n_words", "n_base", "first_word", "last_word", joined(F.col("base")).alias("base_labels"),

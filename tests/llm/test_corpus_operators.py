@@ -221,6 +221,16 @@ def test_licences(spark):
         assert tuple(row)[1:5] == (len(words), len(at), min(at, default=None), max(at, default=None))
 
 
+def test_licences_granted_without_the_word_licence(spark):
+    texts = {"Released under the GNU GPL v3": "gpl", "It is available under CC BY 4.0.": "cc-by", "shared under the terms of the CC BY-NC-SA 4.0": "cc-by-nc-sa",
+             "Distributed under MIT; parts are subject to Apache-2.0, see LGPL": "apache,lgpl,mit", "covered by BSD 3-Clause": "bsd-3-clause",
+             "See the Python manual, see Apache, see MIT": "", "available under X11 and Ruby": "", "subject to general public comment": "",
+             "nobody may sublicense it": "", "see " * 30 + "the GPL": "gpl"}
+    rows = license_scan.licences(documents(spark, list(texts))).orderBy("doc_id").collect()
+    assert [r["labels"] for r in rows] == list(texts.values())
+    assert rows[0]["score"] == 0.75
+
+
 def test_closest_passage_equals_a_full_table():
     rng = random.Random(1)
     for _ in range(300):
