@@ -4,11 +4,13 @@ Pages of one site share their frame, and pages with close addresses share most
 of it. Each page is compared with its nearest neighbour by URL path on the same
 host; lines that both have in the same order are frame and are deleted. Lines
 inside an element that the page itself marks as the article stay even then: the
-same article often stands under two addresses.
+same article often stands under two addresses. Where nothing is marked and most
+of a page is shared, more neighbours tell the frame from a copied article.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from os.path import commonprefix
@@ -29,6 +31,7 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "dat
           "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 COPY_SHARE = 0.5
+AROUND = 2
 
 
 class Lines(HTMLParser):
@@ -115,18 +118,26 @@ def shared_lines(own: list[str], other: list[str]) -> set[int]:
     return found
 
 
-def text_of(lines: list[tuple[str, bool]], neighbour: list[tuple[str, bool]] | None) -> str:
-    """The page's text without the unmarked lines that its neighbour shares.
+def text_of(lines: list[tuple[str, bool]], near: list[list[tuple[str, bool]]]) -> str:
+    """The page's text without the unmarked lines that its neighbours, nearest first, share.
 
-    A neighbour that shares more than half of the unmarked text is a copy of
-    the page, not a sibling, and nothing is deleted for it.
+    A nearest neighbour that shares more than half of a page without marks is a
+    copy of it or a sibling in a large frame. Then only lines go that several
+    neighbours share, and more than half of them, unless that is the whole page.
     """
     loose = [i for i, (_, marked) in enumerate(lines) if not marked]
-    frame = set()
-    if loose and neighbour:
-        frame = {loose[k] for k in shared_lines([lines[i][0] for i in loose], [t for t, marked in neighbour if not marked])}
-        size = sum(len(lines[i][0]) for i in loose)
-        if len(loose) == len(lines) and sum(len(lines[i][0]) for i in frame) > COPY_SHARE * size:
+
+    def shared(page: list[tuple[str, bool]]) -> set[int]:
+        return {loose[k] for k in shared_lines([lines[i][0] for i in loose], [t for t, marked in page if not marked])}
+
+    frame = shared(near[0]) if loose and near else set()
+    size = sum(len(lines[i][0]) for i in loose)
+    if len(loose) == len(lines) and sum(len(lines[i][0]) for i in frame) > COPY_SHARE * size:
+        often = Counter(frame)
+        for page in near[1:]:
+            often.update(shared(page))
+        frame = {i for i, n in often.items() if n > 1 and 2 * n > len(near)}
+        if len(frame) == len(lines):
             frame = set()
     return " ".join(t for i, (t, _) in enumerate(lines) if i not in frame)
 
@@ -134,34 +145,41 @@ def text_of(lines: list[tuple[str, bool]], neighbour: list[tuple[str, bool]] | N
 def main_texts(pages: DataFrame) -> DataFrame:
     """(page_id, url, text) of every row of ``pages``; text is empty where a page has none.
 
-    Neighbours are the pages before and after in path order within a host, the
-    one with the longer common path first; equal pages in a row count as one.
+    Neighbours are the two pages before and after in path order within a host,
+    those with the longer common path first; equal pages count as one.
     At the border between two partitions a page only sees its own side, so a
     host of any size is spread over tasks. A null html or url is empty;
     repeated rows each get a row; other columns are ignored.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Runs of equal pages: (host, path, lines, [(page_id, url)]).
-        before, now = None, None
+        # Runs of equal pages: (host, path, lines, [(page_id, url)]); the first ``done`` have their text.
+        runs, done = [], 0
         for batch in batches:
             out: list[tuple] = []
             for page_id, url, host, path, html in zip(*(batch[c].array for c in ("page_id", "url", "host", "path", "html"))):
                 lines = page_lines(html)
-                if now and now[0] == host and now[2] == lines:
-                    now[3].append((page_id, url))
+                if runs and runs[-1][0] == host and runs[-1][2] == lines:
+                    runs[-1][3].append((page_id, url))
                     continue
-                after = (host, path, lines, [(page_id, url)])
-                out += finish(before, now, after)
-                before, now = now, after
+                runs.append((host, path, lines, [(page_id, url)]))
+                if len(runs) > done + AROUND:
+                    out += finish(runs, done)
+                    done += 1
+                if done > AROUND:
+                    runs.pop(0)
+                    done -= 1
             yield table(out)
-        yield table(finish(before, now, None))
-
-    def finish(before, now, after) -> Iterator[tuple]:
-        if now:
-            near = [p for p in (before, after) if p and p[0] == now[0]]
-            near.sort(key=lambda p: -len(commonprefix([p[1], now[1]])))
-            text = text_of(now[2], near[0][2] if near else None)
-            yield from ((page_id, url, text) for page_id, url in now[3])
+        yield table([row for at in range(done, len(runs)) for row in finish(runs, at)])
+
+    def finish(runs: list[tuple], at: int) -> Iterator[tuple]:
+        host, path, lines, rows = runs[at]
+        near = []
+        for k in (k for step in range(1, AROUND + 1) for k in (at - step, at + step) if 0 <= k < len(runs)):
+            if runs[k][0] == host and runs[k][2] != lines and all(runs[k][2] != p[2] for p in near):
+                near.append(runs[k])
+        near.sort(key=lambda p: -len(commonprefix([p[1], path])))
+        text = text_of(lines, [p[2] for p in near])
+        yield from ((page_id, url, text) for page_id, url in rows)
 
     def table(rows: list) -> pd.DataFrame:
         return pd.DataFrame(rows, columns=["page_id", "url", "text"]).astype({"page_id": "Int64"})

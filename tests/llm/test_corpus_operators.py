@@ -127,6 +127,17 @@ def test_page_text_by_markup_and_difference(spark):
     assert "story" in found[2] and "story" in found[3] and found[3] == found[4]
 
 
+def test_short_articles_lose_a_large_frame_and_copies_stay(spark):
+    frame = "".join(f"<div>Line {i} of what every page of the mill says</div>" for i in range(20))
+    stories = ["Grain came by boat", "Bread was sold at dawn", "Bread was sold at dawn", "The river froze", "Beer was brewed", "The mill closed"]
+    pages = [(i, f"http://a.example/{i}", f"{frame}<p>{s}</p><div>Page {i}</div>") for i, s in enumerate(stories)]
+    pages += [(10 + i, f"http://b.example/{i}", f"{frame}<p>{stories[0]}</p><div>Page {i}</div>") for i in range(2)]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)
+    found = {r["page_id"]: r["text"] for r in main_text.main_texts(df).collect()}
+    assert {i: found[i] for i in range(6)} == {i: f"{s} Page {i}" for i, s in enumerate(stories)}
+    assert all("Line 7" in found[i] and stories[0] in found[i] for i in (10, 11))
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rng = random.Random(2)
     for _ in range(200):
