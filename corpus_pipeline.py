@@ -34,7 +34,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 def cut_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without the passages that other documents or places repeat."""
     cut = repeats.without_passages(docs, PASSAGE_WORDS)
-    text = F.replace(F.col("kept"), F.lit("\ufffd"), F.lit(""))
+    text = F.col("kept")
     fresh = {"text": text, "n_chars": F.length(text).cast("long")}
     return cut.select(*(fresh.get(c, F.col(f"row.`{c}`") if c != "text" else text).alias(c) for c in docs.columns))
 

@@ -111,6 +111,14 @@ def test_passages_of_over_fifty_words_go_however_short_the_words(spark):
     assert [(r["text"], r["n_chars"]) for r in cut] == [(t, len(t)) for t in kept]
 
 
+def test_cut_passages_leave_replacement_characters(spark):
+    # Deliberately damaged text, made up for the test.
+    passage = " ".join(f"é{i}" for i in range(60))
+    texts = ["caf\ufffd at the mill", f"\ufffd {passage} one", f"a\ufffd {passage} two"]
+    rows = corpus_pipeline.cut_passages(spark, documents(spark, texts), "").orderBy("doc_id").collect()
+    assert [r["text"] for r in rows] == [texts[0], "\ufffd  one", "a\ufffd  two"]
+
+
 def test_page_text_by_markup_and_difference(spark):
     frame = "<div>Site of the mill</div><div>Call us</div>{}<div>Terms apply</div>"
     pages = [
