@@ -8,7 +8,9 @@ object stores, or a local folder in tests).
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
+from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
 
@@ -78,3 +80,21 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 def is_directory(spark: SparkSession, path: str) -> bool:
     fs, p, _ = _fs(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
+def write_file(folder: str, name: str, chunks: Iterable[bytes]) -> int:
+    """Write a file from a task and return its size.
+
+    The bytes go to a name of this attempt's own and are renamed when complete,
+    so a repeated or lost attempt never leaves half a file under ``name``.
+    """
+    store, root = arrow_fs.FileSystem.from_uri(folder)
+    store.create_dir(root, recursive=True)
+    part = f"{root}/.{name}.{uuid.uuid4().hex}"
+    size = 0
+    with store.open_output_stream(part, compression=None) as out:
+        for chunk in chunks:
+            out.write(chunk)
+            size += len(chunk)
+    store.move(part, f"{root}/{name}")
+    return size
