@@ -356,6 +356,11 @@ def _without(text: str, found: np.ndarray | None, words: int) -> str:
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What the removal of repeated passages leaves of every document."""
+    """What the removal of repeated passages leaves of every document.
+
+    ``text`` reads the bytes that stay; a character that lost some of its bytes
+    shows as a replacement character there.
+    """
     return without_repeats(read(spark, tables_dir, "documents")) \
-        .select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+        .select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+                F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))

@@ -48,24 +48,6 @@ def part_starts(rows: DataFrame, size: str) -> DataFrame:
     return rows.sparkSession.createDataFrame([(part, base) for (part, _), base in zip(totals, bases)], "part int, base long")
 
 
-def write_file(folder: str, name: str, chunks) -> int:
-    """Write a file from a task and return its size.
-
-    The bytes go to a name of this attempt's own and are renamed when complete,
-    so a repeated or lost attempt never leaves half a file under ``name``.
-    """
-    store, root = fs.FileSystem.from_uri(folder)
-    store.create_dir(root, recursive=True)
-    part = f"{root}/.{name}.{uuid.uuid4().hex}"
-    size = 0
-    with store.open_output_stream(part, compression=None) as out:
-        for chunk in chunks:
-            out.write(chunk)
-            size += len(chunk)
-    store.move(part, f"{root}/{name}")
-    return size
-
-
 def open_file(folder: str, name: str) -> pa.NativeFile:
     store, root = fs.FileSystem.from_uri(folder)
     return store.open_input_file(f"{root}/{name}")

@@ -23,7 +23,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveyscope.llm.tables import new_folder, open_file, part_starts, partitions, read, stored, write_file
+from surveyscope.llm.tables import new_folder, open_file, part_starts, partitions, read, stored
+from surveyscope.sources.storage import write_file
 from surveyscope.llm.tokens import encoded, numbers, vocabulary
 
 END_ID = 0

@@ -7,7 +7,6 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -16,12 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-# White space as the vocabularies' split patterns see it.
-SPACE = "\t-\r \x85\xa0  -     　"
-PIECES = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-WORD = re.compile(r"( ?[^\W_]+)")
-# Where marks can join a word: apostrophes, runs of white space, and a letter whose lower case ends in a mark.
-JOINED = re.compile(f"['\u0130]|[{SPACE}][{SPACE}]")
+# A blank with something on either side; what stands around others is told from runs of white space.
+CUT = re.compile(r"(?<=\S) (?=\S)")
+# Marks that are tokens of their own after letters and digits, except after a letter whose lower case ends in a mark.
+MARKS = ".,;:!?"
 REMEMBERED = 1_000_000
 
 
@@ -33,37 +30,35 @@ def vocabulary(name: str) -> str:
 class Encoder(dict):
     """32-bit token ids of texts.
 
-    Split patterns never join a word with the marks or blanks after it, so the
-    ids of a text are those of its pieces in turn. Pieces repeat far more often
-    than texts; each is encoded once and remembered, up to a fixed number.
+    No token reaches across a single blank into the word before it, so the ids
+    of a text are those of its words in turn, each with its blank. Words repeat
+    far more often than texts; each is encoded once and remembered, up to a
+    fixed number.
     """
 
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        # A vocabulary whose tokens keep white space needs the gaps in the pieces.
-        self.keeps_space = bool(self.tokenizer.encode("a b", add_special_tokens=False).ids
-                                != self.tokenizer.encode("a  b", add_special_tokens=False).ids)
-
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        ids = array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
-        if len(piece) < 100:
-            self[piece] = ids
+        self.marks = {mark: self.encode(mark) for mark in MARKS}
+
+    def encode(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        if word[-1] in MARKS and word[:-1].isalnum() and word[-2] != "\u0130":
+            return self[word[:-1]] + self.marks[word[-1]]
+        ids = self.encode(" " + word)
+        if len(word) < 100:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[word] = ids
         return ids
 
     def ids(self, text: str) -> bytes:
-        if "<|" in text:  # a special token's own string
-            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        if is_normalized("NFC", text) and not JOINED.search(text):
-            pieces = WORD.split(text)
-        elif self.keeps_space:
-            pieces = PIECES.findall(text)
-        else:
-            pieces = re.split(f"[{SPACE}]+", text)
-        return b"".join(map(self.__getitem__, pieces))
+        words = text.split(" ")
+        if "" in words:
+            words = CUT.split(text)
+        return self.encode(words[0]) + b"".join(map(self.__getitem__, words[1:]))
 
 
 @lru_cache(1)

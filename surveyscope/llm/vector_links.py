@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveyscope.llm.components import components, spanning
-from surveyscope.llm.tables import new_folder, open_file, part_starts, partitions, read, stored, write_file
+from surveyscope.llm.tables import new_folder, open_file, part_starts, partitions, read, stored
+from surveyscope.sources.storage import write_file
 
 COSINE = 0.9
 LEADING = 8

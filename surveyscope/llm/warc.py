@@ -17,7 +17,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveyscope.llm.tables import new_folder, open_file, partitions, read, stored, write_file
+from surveyscope.llm.tables import new_folder, open_file, partitions, read, stored
+from surveyscope.sources.storage import write_file
 
 REVISIT_BYTES = 1000
 CHUNK = 1 << 20

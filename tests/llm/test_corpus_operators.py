@@ -181,16 +181,16 @@ def test_vector_groups_equal_all_pairs(spark, monkeypatch):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_pieces_give_the_ids_of_whole_texts(name):
     rng = random.Random(2)
-    bits = ["a", "B ", "don't", " ", "  ", "\n", ",", "_", "1", "é", "é", "İ", ".", "$$", "\t", "'s", "\xa0", "漢", "½", "<|endoftext|>", "\x1c"]
+    bits = ["a", "B ", "don't", " ", "  ", "\n", ",", "_", "1", "é", "é", "İ", ".", "$$", ":", "a, b", "\t", "'s", "\xa0", "漢", "½", "<|endoftext|>", "\x1c"]
     words = tokens.Encoder(tokens.vocabulary(name))
-    for _ in range(2000):
+    plain = Tokenizer.from_file(tokens.vocabulary(name))
+    for _ in range(6000):
         text = "".join(rng.choices(bits, k=rng.randint(0, 14)))
-        assert words.ids(text) == np.array(words.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), repr(text)
+        assert words.ids(text) == np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), repr(text)
 
 
 def token_ids(name, texts, end):
     tokenizer = Tokenizer.from_file(tokens.vocabulary(name))
-    tokenizer.encode_special_tokens = True
     return [np.array(tokenizer.encode(t or "", add_special_tokens=False).ids + [end], "<u4") for t in texts]
 
 
