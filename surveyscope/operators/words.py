@@ -76,7 +76,7 @@ def text_tokens(verbatims: DataFrame, spec: SurveySpec) -> DataFrame:
 _PACK = 10 ** 10
 
 
-def _pack(rid, pos):
+def place_of(rid, pos):
     return rid.cast("decimal(38,0)") * F.lit(_PACK).cast("decimal(38,0)") + pos.cast("decimal(38,0)")
 
 
@@ -86,8 +86,14 @@ def word_counts(verbatims: DataFrame, spec: SurveySpec) -> DataFrame:
     tagged = verbatims.withColumn("_lt", lower_text("text")).withColumn("_themes", theme_marks("_lt", spec))
     toks = tokens(tagged, spec, region, "sentiment", "_themes", lowered="_lt")
     fine = (toks.groupBy(region, "channel", "sentiment", "_themes", "word")
-            .agg(F.count(F.lit(1)).alias("n"), F.min(_pack(F.col(rid), F.col("position"))).alias("_first"))
-            .withColumn("theme", F.explode_outer(marked_themes("_themes", spec)))
+            .agg(F.count(F.lit(1)).alias("n"), F.min(place_of(F.col(rid), F.col("position"))).alias("_first")))
+    return slice_word_counts(fine, spec)
+
+
+def slice_word_counts(fine: DataFrame, spec: SurveySpec) -> DataFrame:
+    """Word counts of every slice from counts per region, channel, sentiment and set of matched themes."""
+    region = spec.region_column
+    fine = (fine.withColumn("theme", F.explode_outer(marked_themes("_themes", spec)))
             .where(F.col("theme").isNotNull()).drop("_themes"))
     known = [s.value for s in spec.sentiments]
     fanned = explode_sentiment_options(explode_region_slices(fine, region), known,

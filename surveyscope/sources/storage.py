@@ -45,12 +45,8 @@ def _numbered(spark: SparkSession, path: str) -> list[str]:
     return [n for n in list_names(spark, folder) if n.startswith(f"{name}.") and n[len(name) + 1:].isdigit()]
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    """The text last written to ``path`` by ``write_text``, or None."""
-    names = _numbered(spark, path)
-    if not names:
-        return None
-    fs, p, jvm = _fs(spark, f"{path.rpartition('/')[0]}/{names[-1]}")
+def _read(spark: SparkSession, path: str) -> str:
+    fs, p, _ = _fs(spark, path)
     stream = fs.open(p)
     try:
         return bytes(stream.readAllBytes()).decode("utf-8")
@@ -58,6 +54,17 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The text last written to ``path`` by ``write_text``, or None."""
+    names = _numbered(spark, path)
+    return _read(spark, f"{path.rpartition('/')[0]}/{names[-1]}") if names else None
+
+
+def read_texts(spark: SparkSession, path: str) -> list[str]:
+    """Every text ever written to ``path`` by ``write_text``, oldest first."""
+    return [_read(spark, f"{path.rpartition('/')[0]}/{name}") for name in _numbered(spark, path)]
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text so that readers see the old or the new one, never none.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 
@@ -14,11 +15,15 @@ from pyspark.sql import functions as F
 from surveyscope.operators import quality as Q
 from surveyscope.operators import ratings as R
 from surveyscope.operators import verbatims as V
+from surveyscope.operators import words as W
+from surveyscope.operators.responses import current_responses
 from surveyscope.plans.inputs import SurveyInputs
 from surveyscope.spec import CONFIG_TABLES
+from surveyscope.streaming import changes, words
 from surveyscope.streaming import jobs as J
 from tests.compare import diff
 from tests.conftest import data_root
+from tests.helpers import T0, make_spec, responses
 
 N_IDS = 150
 N_FILES = 4
@@ -60,7 +65,7 @@ def test_streams_restart_and_end_equal_to_batch(spark, stream_dir, scratch):
     root, parts = stream_dir
     _write_parts(root, parts, 2)
     out = {name: os.path.join(scratch, name) for name in
-           ("mentions", "scorecard", "upsert", "validation", "daily", "sentiments")}
+           ("mentions", "scorecard", "upsert", "validation", "daily", "sentiments", "words", "alerts")}
 
     def run_all():
         return {
@@ -70,6 +75,8 @@ def test_streams_restart_and_end_equal_to_batch(spark, stream_dir, scratch):
             "validation": J.stream_validation(spark, root, out["validation"], 1),
             "daily": J.stream_headline_daily(spark, root, out["daily"], 1),
             "sentiments": J.stream_sentiment_counts(spark, root, out["sentiments"], 1),
+            "words": J.stream_top_words(spark, root, out["words"], 1),
+            "alerts": J.stream_negative_alerts(spark, root, out["alerts"], 1),
         }
 
     run_all()                       # stop after the first two files
@@ -93,3 +100,52 @@ def test_streams_restart_and_end_equal_to_batch(spark, stream_dir, scratch):
     verb = V.verbatims_long(cur, spec).where(F.col("sentiment").isNotNull())
     counts = verb.groupBy("channel", "sentiment").agg(F.count(F.lit(1)).alias("n"))
     assert not diff(final["sentiments"], _rows(counts))
+    assert not diff(final["words"], _rows(W.top_words(W.word_counts(V.verbatims_long(cur, spec), spec))))
+    texts = {(r["response_id"], c.name, r["updated_at"], r[c.sentiment_column], r[c.text_column], r["site_id"])
+             for r in s.raw.collect() for c in spec.channels}
+    wanted = {(i, c, t.name) for i, c, _, sentiment, text, _ in texts for t in spec.themes
+              if sentiment in spec.polarity_values("negative") and text and any(k in text.lower() for k in t.keywords)}
+    assert sorted(r[:3] for r in final["alerts"]) == sorted(wanted)
+    assert {(i, c, updated, sentiment, text, site) for i, c, _, site, updated, sentiment, text in final["alerts"]} <= texts
+
+
+def _write_batch(spark, root, name, rows):
+    export = os.path.join(root, "survey_responses.parquet")
+    os.makedirs(export, exist_ok=True)
+    pq.write_table(pa.Table.from_pandas(responses(spark, rows).toPandas(), schema=pq.read_schema(data_root() / "odd" / "survey_responses.parquet"),
+                                        preserve_index=False), os.path.join(export, name))
+
+
+def test_means_forget_corrected_values_and_clock_changes(spark, stream_dir, scratch):
+    """An infinite rating that is corrected leaves no trace; 02:45 comes before 03:15 on the night that has no 02:45."""
+    for name in CONFIG_TABLES:
+        shutil.copy(os.path.join(stream_dir[0], f"{name}.parquet"), scratch)
+    before, after = dt.datetime(2026, 3, 29, 2, 45), dt.datetime(2026, 3, 29, 3, 15)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Paris")
+    try:
+        for i, rows in enumerate([[{"response_id": 1, "sat_overall": "1e999"}, {"response_id": 2, "sat_overall": "0.1", "updated_at": after}],
+                                  [{"response_id": 1, "sat_overall": "0.2", "updated_at": after}, {"response_id": 2, "sat_overall": "9", "updated_at": before}]]):
+            _write_batch(spark, scratch, f"part-{i}.parquet", rows)
+            daily = J.stream_headline_daily(spark, scratch, os.path.join(scratch, "daily"), 1).collect()
+            assert [(r["n_responses"], r["sat_mean"]) for r in daily] == [(2, [float("inf"), 0.15][i])]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_next_occurrence_takes_over(spark, monkeypatch, scratch):
+    """Edits remove the first occurrences of a word, more of them than are kept with its count."""
+    monkeypatch.setattr(words, "KEPT", 2)
+    monkeypatch.setattr(changes, "SUMMARY_EVERY", 2)
+    spec, log = make_spec({"1. Trust": ["confiance"], "2. Play": ["jeux"]}), []
+    fold = words.fold_words(spec, scratch)
+    texts = ["confiance jeux alpha beta", "confiance", "confiance beta", "jeux gamma"]
+    batches = [[(i, i % 3) for i in range(1, 10)], [(1, 1), (3, 1), (2, 2)], [(6, 3), (9, 1), (10, 0)], [(1, 0), (4, 3)], []]
+    for day, batch in enumerate(batches):
+        log += [{"response_id": i, "updated_at": T0 + dt.timedelta(days=day), "text_experience": texts[k], "region": ["R", None][i % 2],
+                 "sent_experience": [None, "Mixed", "odd"][i % 3]} for i, k in batch]
+        for _ in range(2):  # a repeated batch changes nothing
+            fold(responses(spark, log[len(log) - len(batch):] if batch else []), day)
+        current = current_responses(responses(spark, log), spec)
+        wanted = W.top_words(W.word_counts(V.verbatims_long(current, spec), spec))
+        assert not diff(_rows(J._read_current(spark, f"{scratch}/top")), _rows(wanted)), day
