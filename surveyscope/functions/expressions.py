@@ -6,6 +6,10 @@ it runs inside whole-stage code generation; nothing calls back into Python.
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+from functools import lru_cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -59,6 +63,33 @@ def lower_text(c: Column | str) -> Column:
     return F.lower(F.coalesce(_col(c).cast("string"), F.lit("")))
 
 
+@lru_cache(1)
+def accented_letters() -> tuple[str, str]:
+    """All characters that are one other character with marks on it, and those other characters."""
+    pairs = []
+    for c in map(chr, range(0xC0, sys.maxunicode + 1)):
+        parts = unicodedata.decomposition(c)
+        if parts and not parts.startswith("<"):
+            plain = fold(c)
+            if len(plain) == 1 and plain != c:
+                pairs.append((c, plain))
+    return "".join(c for c, _ in pairs), "".join(p for _, p in pairs)
+
+
+def fold(text: str) -> str:
+    """``text`` canonically decomposed, without nonspacing marks."""
+    return "".join(c for c in unicodedata.normalize("NFD", text) if unicodedata.category(c) != "Mn")
+
+
+def folded(lowered: Column | str) -> Column:
+    """Lower-cased text with its accents folded: 'sécurité' gives 'securite', however the accents are encoded.
+
+    Ligatures and composed Hangul syllables stay as they are.
+    """
+    accented, plain = accented_letters()
+    return F.regexp_replace(F.translate(_col(lowered), accented, plain), r"\p{Mn}+", "")
+
+
 def sql_string(text: str) -> str:
     """A Spark SQL string literal holding ``text`` exactly."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

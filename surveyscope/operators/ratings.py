@@ -84,6 +84,11 @@ def group_aggregates(current: DataFrame, spec: SurveySpec,
     return frame.groupBy(*keys.keys()).agg(*_aggs(qs, headline)), qs, list(keys.keys())
 
 
+def wide_question_aggregates(answers: DataFrame, n_questions: int, keys: list[str]) -> DataFrame:
+    """Rows, and count, mean and maximum of the answers ``_q0``, ``_q1``..., per group."""
+    return answers.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_responses"), *_aggs(range(n_questions), False))
+
+
 def _valid(i: int, spec: SurveySpec) -> Column:
     return (F.col(f"_n{i}") > 0) & (F.col(f"_x{i}") <= F.lit(spec.max_rating))
 
@@ -109,7 +114,7 @@ def question_long(wide: DataFrame, qs: list, keys: list[str], spec: SurveySpec)
                     round_half_even(F.col("mean_raw")).alias("mean")))
 
 
-def _theme_columns(qs: list, spec: SurveySpec) -> list[Column]:
+def _theme_columns(qs: list, spec: SurveySpec, rounded: bool = True) -> list[Column]:
     """Per theme: ``struct(theme, label, score, n_questions)`` from a wide row."""
     index = {q.name: i for i, q in enumerate(qs)}
     out = []
@@ -123,7 +128,7 @@ def _theme_columns(qs: list, spec: SurveySpec) -> list[Column]:
                 m = F.when(_valid(i, spec), F.col(f"_m{i}")).otherwise(F.lit(0.0))
                 n = v if n is None else n + v
                 total = m if total is None else total + m
-            score = F.when(n > 0, round_half_even(total / n))
+            score = F.when(n > 0, round_half_even(total / n) if rounded else total / n)
         else:
             n = F.lit(0)
             score = F.lit(None).cast("double")
@@ -134,9 +139,9 @@ def _theme_columns(qs: list, spec: SurveySpec) -> list[Column]:
 
 
 def theme_long(wide: DataFrame, qs: list, keys: list[str], spec: SurveySpec,
-               extra: Sequence[str] = ()) -> DataFrame:
+               extra: Sequence[str] = (), rounded: bool = True) -> DataFrame:
     """Every (group, theme): label, score and number of valid questions."""
-    return wide.select(*keys, *extra, F.inline(F.array(*_theme_columns(qs, spec))))
+    return wide.select(*keys, *extra, F.inline(F.array(*_theme_columns(qs, spec, rounded))))
 
 
 # ---------------------------------------------------------------------------

@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surveyscope.functions.expressions import (
+    fold,
+    folded,
     lower_text,
     theme_candidates,
     month_of,
@@ -207,11 +209,12 @@ def _reduced(df: DataFrame, kept: Sequence[str], computed: dict[str, str]) -> Da
 
 
 def _text_flags(responses: DataFrame, spec: SurveySpec, keys: dict[str, Column], flags: dict[str, str],
-                versions: bool) -> tuple[DataFrame, dict[str, str]]:
+                versions: bool, with_folded: bool = False) -> tuple[DataFrame, dict[str, str]]:
     """The keys and flags of every current response, and the SQL test of each flag.
 
     ``flags`` maps names to SQL conditions over each channel's text ``_t0``,
-    ``_t1``..., its lower-cased form ``_lt0``... and its sentiment ``_s0``...
+    ``_t1``..., its lower-cased form ``_lt0``... and its sentiment ``_s0``...,
+    and with ``with_folded`` its form without accents ``_ft0``...
     They are packed into long columns before the current version is picked.
     """
     ids = [spec.id_column, spec.updated_column] if versions else []
@@ -220,6 +223,8 @@ def _text_flags(responses: DataFrame, spec: SurveySpec, keys: dict[str, Column],
         cols.append(F.col(f"`{c.text_column}`").cast("string").alias(f"_t{ci}"))
         cols.append(lower_text(F.col(f"`{c.text_column}`")).alias(f"_lt{ci}"))
         cols.append(F.col(f"`{c.sentiment_column}`").cast("string").alias(f"_s{ci}"))
+        if with_folded:
+            cols.append(folded(lower_text(F.col(f"`{c.text_column}`"))).alias(f"_ft{ci}"))
     packed, tests = [[] for _ in range(0, len(flags), FLAGS_PER_LONG)], {}
     for i, (name, condition) in enumerate(flags.items()):
         word, bit = divmod(i, FLAGS_PER_LONG)
@@ -278,28 +283,32 @@ def _count_if(cond_sql: str, name: str) -> Column:
 
 def theme_mentions(current: DataFrame, spec: SurveySpec,
                    keys: dict[str, Column] | None = None,
-                   with_text_counts: bool = False, versions: bool = False) -> DataFrame:
+                   with_text_counts: bool = False, versions: bool = False, fold_accents: bool = False) -> DataFrame:
     """Responses whose channel text mentions each theme, per group.
 
     ``keys`` defaults to the region slices.  With ``with_text_counts`` each
     cell also counts the group's responses with non-blank channel text.
-    With ``versions`` the rows are the raw export.
+    With ``versions`` the rows are the raw export. With ``fold_accents`` each
+    cell also has ``folded_mentions``, where accents do not matter.
     """
     flags = {}
     for ci, _ in enumerate(spec.channels):
         for ti, t in enumerate(spec.themes):
             flags[f"_m{ci}_{ti}"] = _any_keyword(f"_lt{ci}", t.keywords)
+            if fold_accents:
+                flags[f"_f{ci}_{ti}"] = _any_keyword(f"_ft{ci}", [fold(k.lower()) for k in t.keywords])
         if with_text_counts:
             flags[f"_nt{ci}"] = f"_t{ci} IS NOT NULL AND NOT _t{ci} RLIKE {sql_string('(?U)' + BLANK_PATTERN)}"
-    rows, has = _text_flags(current, spec, _keys(spec, keys), flags, versions)
+    rows, has = _text_flags(current, spec, _keys(spec, keys), flags, versions, fold_accents)
     wide, names = _grouped(rows, spec, keys and list(keys), [_count_if(test, name) for name, test in has.items()])
     cells = []
     for ci, c in enumerate(spec.channels):
         for ti, t in enumerate(spec.themes):
             extra = f", 'n_texts', _nt{ci}" if with_text_counts else ""
+            extra += f", 'folded_mentions', _f{ci}_{ti}" if fold_accents else ""
             cells.append(f"named_struct('theme', {sql_string(t.name)}, 'channel', {sql_string(c.name)}, "
                          f"'mentions', _m{ci}_{ti}{extra})")
-    out_cols = ["theme", "channel", "mentions"] + (["n_texts"] if with_text_counts else [])
+    out_cols = ["theme", "channel", "mentions"] + ["n_texts"] * with_text_counts + ["folded_mentions"] * fold_accents
     return wide.select(*names, _cells(cells)).select(*names, *out_cols)
 
 

@@ -11,12 +11,16 @@ fanned out to its themes, region slices and sentiment options and summed again.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from surveyscope.functions.expressions import (
     CONTENT_WORD_PATTERN,
     WORD_PATTERN,
+    fold,
+    folded,
     lower_text,
     marked_themes,
     sql_string,
@@ -33,7 +37,7 @@ from surveyscope.spec import SurveySpec
 SLICE_KEYS = ["region", "channel", "theme", "sentiment"]
 
 
-def _content(spec: SurveySpec, stop_words: bool = True):
+def is_content_word(spec: SurveySpec, stop_words: bool = True):
     """Whether the column ``word`` is a content word."""
     cond = F.col("word").rlike(CONTENT_WORD_PATTERN)
     if stop_words and spec.stop_words:
@@ -53,7 +57,7 @@ def tokens(verbatims: DataFrame, spec: SurveySpec, *extra: str,
                 else word_tokens("text"))
     toks = verbatims.select(rid, "channel", *extra,
                             F.posexplode_outer(words_of).alias("_pos", "word"))
-    return (toks.where(_content(spec, drop_stop_words))
+    return (toks.where(is_content_word(spec, drop_stop_words))
             .select(rid, "channel", (F.col("_pos") + 1).cast("int").alias("position"), "word",
                     *extra))
 
@@ -145,3 +149,18 @@ def approx_distinct_words(verbatims: DataFrame, spec: SurveySpec, rsd: float = 0
             F.approx_count_distinct("word", rsd).alias("n_distinct")]
     return (aggregate_by_region_slices(toks, region, ["channel"], aggs)
             .select(region, "channel", "n_words", "n_distinct"))
+
+
+def folded_word_counts(verbatims: DataFrame, spec: SurveySpec) -> DataFrame:
+    """Content words per region slice and channel with accents folded, stop words too.
+
+    ``n_accented`` counts the occurrences that plain counting drops. Words are
+    counted as spelt first, so each spelling is folded once per region.
+    """
+    region = spec.region_column
+    runs = F.regexp_extract_all(lower_text("text"), F.lit(r"[\p{L}\p{N}_\p{Mn}]+"), 0)
+    spelt = verbatims.select(region, "channel", F.explode_outer(runs).alias("spelt")).groupBy(region, "channel", "spelt").agg(F.count("*").alias("n"))
+    stop_words = replace(spec, stop_words=tuple(sorted({fold(w.lower()) for w in spec.stop_words})))
+    words = spelt.withColumn("word", folded("spelt")).where(is_content_word(stop_words))
+    aggs = [F.sum("n").alias("n"), F.sum(F.when(F.col("spelt") != F.col("word"), F.col("n")).otherwise(0)).alias("n_accented")]
+    return aggregate_by_region_slices(words, region, ["channel", "word"], aggs).select(region, "channel", "word", "n", "n_accented")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from surveyscope.operators import insights as I
 from surveyscope.operators import quality as Q
 from surveyscope.plans.inputs import SurveyInputs
 from surveyscope.plans.publish import default_output, write_table
@@ -42,3 +43,15 @@ def region_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = SurveyInputs(spark, tables_dir)
     sp = s.spec
     return Q.region_mismatch(s.current([sp.site_column, sp.region_column]), s.table("sites"), sp)
+
+
+def region_repair(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the current responses with a known region each; return what was typed and what it became.
+
+    The written table has every column of the responses; the response table
+    itself stays as it is.
+    """
+    s = SurveyInputs(spark, tables_dir)
+    sp = s.spec
+    repaired = write_table(I.region_repair(s.current(), s.table("sites"), sp), output_dir or default_output(spark, "repaired_responses"))
+    return repaired.select(sp.id_column, sp.site_column, "typed_region", sp.region_column, "origin")

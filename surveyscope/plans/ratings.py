@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from surveyscope.operators import insights as I
 from surveyscope.operators import ratings as R
 from surveyscope.operators import responses as P
 from surveyscope.plans.inputs import SurveyInputs
@@ -161,3 +162,21 @@ def site_theme_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Theme scores of every site against its directorate's, to find lagging sites."""
     s = SurveyInputs(spark, tables_dir)
     return R.site_theme_gap(s.current(s.rating_columns()), s.table("sites"), s.spec)
+
+
+def score_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's theme scores as published at its end and as late forms and edits left them."""
+    s = SurveyInputs(spark, tables_dir)
+    return I.score_restatement(s.raw, s.spec)
+
+
+def satisfaction_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Points of overall satisfaction that go with a point more on each theme alone."""
+    s = SurveyInputs(spark, tables_dir)
+    return I.satisfaction_drivers(s.current(s.rating_columns()), s.spec)
+
+
+def site_participation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silent sites, responses per place and satisfaction by size, per directorate and over all."""
+    s = SurveyInputs(spark, tables_dir)
+    return I.site_participation(s.current([s.spec.site_column, s.spec.satisfaction_column]), s.table("sites"), s.spec)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveyscope.operators import clusters as C
+from surveyscope.operators import insights as I
 from surveyscope.operators import samples as S
 from surveyscope.operators import sentiment_model as SM
 from surveyscope.operators import verbatims as V
@@ -240,3 +241,21 @@ def keyword_hits_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyword hits per month and channel, to see which lexicon terms rise or fade."""
     s = SurveyInputs(spark, tables_dir)
     return V.keyword_hits_by_month(s.raw, s.spec, versions=True)
+
+
+def folded_theme_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Theme mentions with and without regard to accents, to see what unaccented keywords miss."""
+    s = SurveyInputs(spark, tables_dir)
+    return V.theme_mentions(s.raw, s.spec, versions=True, fold_accents=True)
+
+
+def folded_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Content words with their accents folded, which plain word counts drop."""
+    s = SurveyInputs(spark, tables_dir)
+    return W.folded_word_counts(_verbatims(s), s.spec)
+
+
+def complaint_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The words that set negative verbatims apart from positive ones, per channel."""
+    s = SurveyInputs(spark, tables_dir)
+    return I.complaint_words(_verbatims(s), s.spec)
