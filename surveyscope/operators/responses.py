@@ -25,6 +25,16 @@ def _keep_metadata(df: DataFrame, name: str, expr: Column) -> Column:
     return expr.alias(name, metadata=meta) if meta else expr.alias(name)
 
 
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` dealt out by ``key`` if their files give fewer tasks than there are cores.
+
+    One small file can be a single task, whatever is computed from its texts.
+    The version pick that follows needs this partitioning anyway.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if rows._jdf.toJavaRDD().getNumPartitions() < cores else rows
+
+
 def response_versions(raw: DataFrame, spec: SurveySpec,
                       columns: Sequence[str] | None = None) -> DataFrame:
     """One row per distinct (response_id, updated_at); copies count once.

@@ -62,10 +62,11 @@ def number_in_order(df: DataFrame, order_col: str, out: str = "position") -> Dat
     Rows are range-partitioned and sorted within partitions; each row gets
     its rank inside its partition, and each partition the number of rows
     before it, from a table of per-partition counts (one row per partition,
-    so bounded by the partition count rather than by the data).
+    so bounded by the partition count rather than by the data). The ordered
+    rows are stored first, since ranges that are drawn twice can differ.
     """
     ordered = (df.repartitionByRange(order_col).sortWithinPartitions(order_col)
-               .withColumn("_rid", F.monotonically_increasing_id()))
+               .withColumn("_rid", F.monotonically_increasing_id()).checkpoint(eager=True))
     # monotonically_increasing_id puts the partition index in the upper bits.
     ordered = ordered.withColumn("_part", F.shiftright("_rid", 33)) \
         .withColumn("_seq", F.col("_rid").bitwiseAND(F.lit((1 << 33) - 1)))

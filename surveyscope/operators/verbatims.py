@@ -35,7 +35,7 @@ from surveyscope.functions.expressions import (
     theme_match,
     theme_match_sql,
 )
-from surveyscope.operators.responses import current_responses
+from surveyscope.operators.responses import current_responses, spread
 from surveyscope.operators.slices import aggregate_by_region_slices
 from surveyscope.spec import SurveySpec
 
@@ -219,6 +219,8 @@ def _text_flags(responses: DataFrame, spec: SurveySpec, keys: dict[str, Column],
     """
     ids = [spec.id_column, spec.updated_column] if versions else []
     cols = [F.col(c) for c in ids] + [e.alias(n) for n, e in keys.items() if n not in ids]
+    if versions:
+        responses = spread(responses, spec.id_column)
     for ci, c in enumerate(spec.channels):
         cols.append(F.col(f"`{c.text_column}`").cast("string").alias(f"_t{ci}"))
         cols.append(lower_text(F.col(f"`{c.text_column}`")).alias(f"_lt{ci}"))

@@ -8,6 +8,7 @@ sees the old or the new version and never a half-written mix.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,11 @@ def default_output(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/{name}"
 
 
+def new_output(spark: SparkSession, name: str) -> str:
+    """A folder of its own for each run, so that results read from an earlier one stay."""
+    return default_output(spark, f"{name}/{uuid.uuid4().hex}")
+
+
 def read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a written table with its original schema and column order.
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from surveyscope.operators import insights as I
 from surveyscope.operators import quality as Q
 from surveyscope.plans.inputs import SurveyInputs
-from surveyscope.plans.publish import default_output, write_table
+from surveyscope.plans.publish import default_output, new_output, write_table
 
 
 def response_validation(spark: SparkSession, tables_dir: str,
@@ -53,5 +53,5 @@ def region_repair(spark: SparkSession, tables_dir: str, output_dir: str | None =
     """
     s = SurveyInputs(spark, tables_dir)
     sp = s.spec
-    repaired = write_table(I.region_repair(s.current(), s.table("sites"), sp), output_dir or default_output(spark, "repaired_responses"))
+    repaired = write_table(I.region_repair(s.current(), s.table("sites"), sp), output_dir or new_output(spark, "repaired_responses"))
     return repaired.select(sp.id_column, sp.site_column, "typed_region", sp.region_column, "origin")

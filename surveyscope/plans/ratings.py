@@ -8,12 +8,13 @@ from surveyscope.operators import insights as I
 from surveyscope.operators import ratings as R
 from surveyscope.operators import responses as P
 from surveyscope.plans.inputs import SurveyInputs
+from surveyscope.plans.publish import new_output, write_table
 
 
-def current_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current version of every response, with version and row counts."""
+def current_responses(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the current version of every response, with version and row counts, and read it back."""
     s = SurveyInputs(spark, tables_dir)
-    return s.current(with_counts=True)
+    return write_table(s.current(with_counts=True), output_dir or new_output(spark, "current_responses"))
 
 
 def numeric_coerce(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from surveyscope.operators import clusters as C
 from surveyscope.operators import insights as I
 from surveyscope.operators import samples as S
 from surveyscope.operators import sentiment_model as SM
+from surveyscope.operators import topics as T
 from surveyscope.operators import verbatims as V
 from surveyscope.operators import words as W
 from surveyscope.functions.expressions import lower_text
@@ -259,3 +260,9 @@ def complaint_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The words that set negative verbatims apart from positive ones, per channel."""
     s = SurveyInputs(spark, tables_dir)
     return I.complaint_words(_verbatims(s), s.spec)
+
+
+def verbatim_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The topic of every verbatim outside the lexicon, with the topic's most typical words."""
+    s = SurveyInputs(spark, tables_dir)
+    return T.verbatim_topics(V.untagged_verbatims(_verbatims(s), s.spec), s.spec)

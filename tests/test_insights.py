@@ -11,6 +11,7 @@ import pytest
 
 from surveyscope.functions.expressions import folded
 from surveyscope.operators import insights as I
+from surveyscope.operators import topics as T
 from surveyscope.operators import verbatims as V
 from surveyscope.operators import words as W
 from tests.helpers import make_spec, responses
@@ -119,3 +120,27 @@ def test_site_participation(spark):
     assert rows(I.site_participation(current, sites(spark), make_spec())) == sorted([
         ("DR Nord", 1, 0, 10, 2, 0.2, 8.0, 8.0), ("DR Sud", 1, 0, 30, 2, 2 / 30, 5.0, 5.0), ("dr sud", 1, 0, 0, 1, None, 1.0, None),
         ("DR Est", 1, 1, 20, 0, 0.0, None, None), (None, 4, 1, 60, 5, 5 / 60, 19 / 4, (80 + 150) / 40)], key=repr)
+
+
+def test_planted_topics_are_found_again(spark):
+    rng = random.Random(3)
+    planted = [["repas", "legumes", "cantine", "gouter", "menus"], ["horaires", "ouverture", "fermeture", "retards", "vacances"], ["tarifs", "facture", "paiement", "montant", "remise"]]
+    table = [" ".join(rng.choices(planted[i % 3], k=rng.randint(3, 8))) for i in range(450)] + ["", "xyzzy", "avec"]
+    current = responses(spark, [{"response_id": i, "text_reco": t} for i, t in enumerate(table)])
+    found = {r["response_id"]: r for r in T.verbatim_topics(V.verbatims_long(current, make_spec()), make_spec(), topics=3).collect()}
+    assert len(found) == 453 and all(found[i]["topic"] is None for i in (450, 451, 452))
+    labels = [found[k]["label"] for k in range(3)]
+    assert [set(label.split()) for label in labels] == [set(words) for words in planted]
+    assert sum(found[i]["label"] == labels[i % 3] for i in range(450)) > 440
+    assert T.verbatim_topics(V.verbatims_long(current.where("response_id > 449"), make_spec()), make_spec()).where("topic is not null").isEmpty()
+
+
+def test_numbers_are_right_without_reused_exchanges(spark):
+    from surveyscope.operators.slices import number_in_order
+
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        df = spark.range(20_000).selectExpr("lpad(cast((id * 7919) % 20000 as string), 6, '0') k").repartition(7)
+        assert number_in_order(df, "k").where("position <> cast(k as int) + 1").isEmpty()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
