@@ -1,14 +1,9 @@
 """Clusters of responses linked by long identical free-text answers.
 
 Two responses are linked when they share a normalised text of at least
-``min_chars`` characters, in any channel.  Clusters are the connected
-components of this link graph, found by min-label propagation over the
-bipartite (response, text) graph: texts take the smallest label of their
-responses, responses the smallest label of their texts, until no label
-changes.  Every step is a grouped ``min`` (partial on the map side), so a
-text shared by a third of all responses never gathers its responses in one
-task, and no pairs of responses are ever produced.  Each round is
-checkpointed to the shared checkpoint folder to keep the lineage short.
+``min_chars`` characters, in any channel. Every response that gave a text is
+linked to the first one that did, which connects the same responses as all
+pairs would. Clusters are the connected components of these links.
 """
 
 from __future__ import annotations
@@ -16,50 +11,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from surveyscope.operators.components import components
 from surveyscope.operators.verbatims import normalized_text
 from surveyscope.spec import SurveySpec
 
 
 def text_links(verbatims: DataFrame, spec: SurveySpec, min_chars: int = 100) -> DataFrame:
-    """Distinct (response_id, text_key) pairs of long texts shared by two or more responses.
+    """Distinct (response, text_key) pairs of long texts shared by two or more responses.
 
     ``text_key`` is the SHA-256 of the normalised text, so long texts are not
     shuffled around.
     """
     rid = spec.id_column
-    norm = normalized_text(F.col("text"))
-    pairs = (verbatims.select(rid, norm.alias("_n"))
-             .where(F.char_length("_n") >= min_chars)
-             .select(rid, F.sha2(F.col("_n"), 256).alias("text_key"))
-             .distinct())
-    shared = (pairs.groupBy("text_key").agg(F.count(F.lit(1)).alias("_k"))
-              .where(F.col("_k") >= 2).select("text_key"))
+    pairs = verbatims.select(rid, normalized_text(F.col("text")).alias("_n")).where(F.char_length("_n") >= min_chars) \
+        .select(rid, F.sha2("_n", 256).alias("text_key")).distinct()
+    shared = pairs.groupBy("text_key").count().where("count > 1")
     return pairs.join(shared, "text_key", "left_semi")
 
 
-def duplicate_response_clusters(verbatims: DataFrame, spec: SurveySpec,
-                                min_chars: int = 100) -> DataFrame:
-    """One row per response in a cluster of at least two: cluster_id and cluster_size.
+def first_links(links: DataFrame, spec: SurveySpec) -> DataFrame:
+    """(response, first): for each text of a response, the first response that gave it too.
 
-    ``cluster_id`` is the smallest response_id of the cluster.  Propagation
-    runs until no label changes; the number of rounds is bounded by the
-    longest chain of links.
+    The first response is found by an aggregation that combines before its
+    shuffle; joining it back is an ordinary join, whose hot keys Spark splits.
     """
     rid = spec.id_column
-    links = text_links(verbatims, spec, min_chars).checkpoint(eager=True)
-    labels = links.groupBy(rid).agg(F.min(rid).alias("label"))
-    labels = labels.checkpoint(eager=True)
-    while True:
-        text_label = (links.join(labels, rid).groupBy("text_key")
-                      .agg(F.min("label").alias("text_label")))
-        new_labels = (links.join(text_label, "text_key").groupBy(rid)
-                      .agg(F.min("text_label").alias("label"))).checkpoint(eager=True)
-        changed = (new_labels.join(labels.withColumnRenamed("label", "_old"), rid)
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = new_labels
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return (labels.join(sizes, "label")
-            .select(rid, F.col("label").alias("cluster_id"), "cluster_size")
-            .where(F.col("cluster_size") >= 2))
+    first = links.groupBy("text_key").agg(F.min(rid).alias("first"))
+    return links.join(first, "text_key").where(F.col(rid) != F.col("first")).select(rid, "first")
+
+
+def duplicate_response_clusters(verbatims: DataFrame, spec: SurveySpec, min_chars: int = 100) -> DataFrame:
+    """One row per response in a cluster of at least two: cluster_id and cluster_size.
+
+    ``cluster_id`` is the smallest response id of the cluster.
+    """
+    found = components(first_links(text_links(verbatims, spec, min_chars), spec))
+    # The component's own name is the one node that the pairs leave out.
+    rows = found.union(found.select("component", "component").distinct()).toDF(spec.id_column, "cluster_id")
+    sizes = rows.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
+    return rows.join(sizes, "cluster_id").select(spec.id_column, "cluster_id", "cluster_size")
