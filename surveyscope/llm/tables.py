@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from itertools import accumulate
 
 import pyarrow as pa
@@ -10,29 +9,15 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveyscope.session import checkpoint_dir
+from surveyscope.sources.storage import new_folder, stored
+
+__all__ = ["new_folder", "open_file", "part_starts", "partitions", "read", "stored"]
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def new_folder(spark: SparkSession, name: str) -> str:
-    """A folder of its own for this run below the shared ``spark.checkpoint.dir``."""
-    return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to shared storage and read it back.
-
-    Later steps then start from files that every executor can read, so a lost
-    executor costs its running tasks only, and nothing is computed twice.
-    """
-    path = new_folder(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def partitions(spark: SparkSession, rows: int, rows_each: int) -> int:
     """Number of groups that holds about ``rows_each`` rows in each."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // rows_each))
