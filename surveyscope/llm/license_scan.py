@@ -85,32 +85,66 @@ zpl: zope: zope public( license)?
 """
 
 # How surely a form of words grants the licence it names, the surest first.
-FORMS = {
-    4: "spdx license identifier {}",
-    3: "(licensed|released|distributed|available|published|shared) under (the )?(terms of )?(the )?{}",
-    2: "(see|subject to|governed by|covered by) (the )?{}",
-    1: "{}( license| licence)",
-}
+FORMS = [
+    (4, "spdx license identifier {}"),
+    (3, "(licensed|released|distributed|available|published|shared) under (the )?(terms of )?(the )?{}"),
+    (3, "licen[cs]e {}"),
+    (2, "(subject to|governed by|covered by) (the )?{}"),
+    (2, "see (the )?{}"),
+    (1, "{}( license| licence)"),
+]
+DECLARED, SEE = FORMS[2][1], FORMS[4][1]
+
+# label: words that the sentence always holds: a sentence of the licence's own text as a pattern.
+SENTENCES = """
+mit: any person obtaining: permission is hereby granted free of charge to any person obtaining a copy
+bsl: person or organization: permission is hereby granted free of charge to any person or organization
+isc: copy modify: permission to use copy modify and( or)? distribute this software for any purpose
+bsd: source and binary: redistribution and use in source and binary forms
+unlicense: unencumbered: free and unencumbered software
+zlib: express or implied: this software is provided as is without any express or implied warranty in no event
+public-domain: public domain: (is|are) in the public domain
+public-domain: public domain: (dedicated|released|placed|put) (it |this |them )?(to|into|in) the public domain
+"""
 AROUND = 14
 
 # How a grant starts. A name may follow it without the word licence anywhere near.
 GRANT = "(licensed|released|distributed|available|published|shared) under |see |subject to |governed by |covered by "
+# How the sentences start.
+TEXT = ("permission (is hereby|to use) |redistribution and use in |free and unencumbered |this software is provided as is |"
+        "(is|are) in the public |(dedicated|released|placed|put) (it |this |them )?(to|into|in) the public ")
 # Keywords of names that platforms and ordinary phrases bear too: these need the word licence.
 SHARED = set("common general llama openssl php postgresql python rail ruby vim x11".split())
 # Keywords of names that only licences bear. After "see" and the like, any other name needs the word licence or a version.
 OWN = set("0bsd affero agpl attribution cc cc0 cddl cecill eupl gnu gpl lesser lgpl mpl nc nd noncommercial sa sharealike wtfpl".split())
 
 
+def table(lines: str) -> list[list[str]]:
+    return [line.split(": ") for line in lines.strip().splitlines()]
+
+
 def rules() -> list[tuple[str, str, int, str]]:
-    """(label, keyword, rank, pattern) of every rule: each name in each form."""
-    names = [tuple(line.split(": ")) for line in NAMES.strip().splitlines()]
-    return [(label, word, rank, f" {form.format(f'({name})')}(?= )") for rank, form in FORMS.items() for label, word, name in names]
+    """(label, keyword, rank, pattern) of every rule: each name in each form.
+
+    Right after the word licence, names that other things bear too do not count.
+    """
+    return [(label, word, rank, f" {form.format(f'({name})')}(?= )") for rank, form in FORMS for label, word, name in table(NAMES)
+            if form != DECLARED or word not in SHARED]
 
 
 def grant_rules() -> list[tuple[str, str, int, str]]:
-    """The rules that hold after the start of a grant without the word licence."""
-    return [(label, word, rank, pattern if rank == 3 or word in OWN else pattern.replace("(?= )", "(?<=[0-9]|clause)(?= )"))
-            for label, word, rank, pattern in rules() if rank in (2, 3) and word not in SHARED]
+    """The rules that hold after the start of a grant without the word licence, and the licences' own sentences.
+
+    What to see must be the licence itself, not something named after it.
+    """
+    found = [(label, word, 4, f" {sentence}(?= )") for label, word, sentence in table(SENTENCES)]
+    for rank, form in FORMS:
+        for label, word, name in table(NAMES):
+            if rank in (2, 3) and form != DECLARED and word not in SHARED:
+                whole = rank == 3 or word in OWN
+                end = "(?= +$| for | and | or | file | text )" if form == SEE and whole else "(?= )" if whole else "(?<=[0-9]|clause)(?= )"
+                found.append((label, word, rank, f" {form.format(f'({name})')}{end}"))
+    return found
 
 
 def spaced_words(text: Column) -> Column:
@@ -137,8 +171,8 @@ def _statements(words: Column) -> Column:
 
 
 def _grants(words: Column) -> Column:
-    """The words from each start of a grant on, blanks single."""
-    parts = F.split(F.replace(words, F.lit("  "), F.lit(" ")), f" (?={GRANT})")
+    """The words from each start of a grant or of a licence's text on, blanks single."""
+    parts = F.split(F.replace(words, F.lit("  "), F.lit(" ")), f" (?={GRANT}|{TEXT})")
     return F.transform(F.slice(parts, 2, F.size(parts)), lambda part: F.concat(F.lit(" "), F.substring_index(part, " ", AROUND), F.lit(" ")))
 
 
@@ -166,8 +200,9 @@ def licences(docs: DataFrame, phrases: dict[str, str] = PHRASES) -> DataFrame:
     ``phrases`` are searched for word by word in the whole text: n_base counts
     the places, first_word and last_word are the smallest and largest word they
     start at, base_labels names them. ``labels`` adds what the signature rules
-    find around each mention of a licence and after each grant. ``score`` is the rank of the surest
-    find over the highest rank, at least 0.25 with a phrase, 0 without any.
+    find around each mention of a licence, after each grant and in the licences'
+    own texts. ``score`` is the rank of the surest find over the highest rank, at
+    least 0.25 with a phrase, 0 without any.
     Null and empty texts have no words and no labels; repeated rows are judged
     alike; other columns are ignored.
     """
@@ -190,7 +225,7 @@ def licences(docs: DataFrame, phrases: dict[str, str] = PHRASES) -> DataFrame:
         F.array_distinct(F.array_compact(F.array(*names))).alias("base"),
         found.alias("found"))
     joined = lambda labels: F.array_join(F.array_sort(labels), ",")
-    rank = F.coalesce(F.array_max(F.col("found.rank")), F.lit(0)) / F.lit(float(max(FORMS)))
+    rank = F.coalesce(F.array_max(F.col("found.rank")), F.lit(0)) / F.lit(float(FORMS[0][0]))
     return rows.select("doc_id", "n_words", "n_base", "first_word", "last_word", joined(F.col("base")).alias("base_labels"),
                        joined(F.array_union("base", "found.label")).alias("labels"),
                        F.greatest(rank, F.when(F.size("base") > 0, 0.25).otherwise(0.0)).alias("score"))

@@ -250,6 +250,18 @@ def test_licences_granted_without_the_word_licence(spark):
     assert rows[0]["score"] == 0.75
 
 
+def test_licences_declared_by_name_or_by_their_own_text(spark):
+    texts = {"Licence: MIT": "mit", "License: ISC": "isc", "license = BSD-3-Clause": "bsd-3-clause", "License: Python is fun": "",
+             "# Permission is hereby granted, free of charge, to any person obtaining\n# a copy of this software": "mit",
+             "Redistribution and use in source and binary forms, with or without modification": "bsd",
+             "Permission to use, copy, modify, and/or distribute this software for any purpose": "isc",
+             "This is free and unencumbered software released into the public domain.": "public-domain,unlicense",
+             "The author has placed it in the public domain": "public-domain", "public domain books": "", "Permission is hereby granted to park": "",
+             "see the GPL mailing list": "", "see the GPL for details": "gpl", "please see the LGPL.": "lgpl"}
+    rows = license_scan.licences(documents(spark, list(texts))).orderBy("doc_id").collect()
+    assert [r["labels"] for r in rows] == list(texts.values())
+
+
 def test_closest_passage_equals_a_full_table():
     rng = random.Random(1)
     for _ in range(300):
