@@ -91,11 +91,12 @@ def prompt_text(theme: Column, label: Column, n: Column, sample_text: Column) ->
     return F.concat(*parts)
 
 
-def summary_prompts(sample: DataFrame, spec: SurveySpec) -> DataFrame:
+def summary_prompts(sample: DataFrame, spec: SurveySpec, with_digest: bool = False) -> DataFrame:
     """One summary request per non-empty slice, from its ordered sample.
 
     Each slice gathers at most ``k`` rows (the sample size), so the grouped
-    list is bounded.
+    list is bounded. ``with_digest`` adds ``sample_digest``, which is equal for
+    equal lists of texts only.
     """
     grouped = sample.groupBy(*SLICE_KEYS).agg(
         F.count(F.lit(1)).cast("int").alias("n_sample"),
@@ -105,6 +106,7 @@ def summary_prompts(sample: DataFrame, spec: SurveySpec) -> DataFrame:
     label = F.when(F.col("sentiment").isNull(), F.lit(ALL_SENTIMENTS_LABEL)).otherwise(
         display_label(F.col("sentiment"), spec))
     out = grouped.select(*SLICE_KEYS, label.alias("sentiment_label"), "n_sample",
-                         joined.alias("sample_text"))
+                         joined.alias("sample_text"),
+                         *([F.sha2(F.to_json(F.col("_items.text")), 256).alias("sample_digest")] if with_digest else []))
     return out.withColumn("prompt", prompt_text(F.col("theme"), F.col("sentiment_label"),
                                                 F.col("n_sample"), F.col("sample_text")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from surveyscope.operators import insights as I
+from surveyscope.operators import movements as M
 from surveyscope.operators import ratings as R
 from surveyscope.operators import responses as P
 from surveyscope.plans.inputs import SurveyInputs
@@ -181,3 +182,17 @@ def site_participation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silent sites, responses per place and satisfaction by size, per directorate and over all."""
     s = SurveyInputs(spark, tables_dir)
     return I.site_participation(s.current([s.spec.site_column, s.spec.satisfaction_column]), s.table("sites"), s.spec)
+
+
+def satisfaction_change_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly changes in satisfaction: did the sites change, or which sites answered?"""
+    s = SurveyInputs(spark, tables_dir)
+    sp = s.spec
+    return M.satisfaction_change_split(s.current([sp.site_column, sp.submitted_column, sp.satisfaction_column]), s.table("sites"), sp)
+
+
+def site_turning_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The day on which each site's satisfaction turned, to link it to what happened there."""
+    s = SurveyInputs(spark, tables_dir)
+    sp = s.spec
+    return M.site_turning_points(s.current([sp.site_column, sp.submitted_column, sp.satisfaction_column]), sp)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from surveyscope.operators import clusters as C
 from surveyscope.operators import insights as I
 from surveyscope.operators import samples as S
+from surveyscope.operators import search as Q
 from surveyscope.operators import sentiment_model as SM
 from surveyscope.operators import topics as T
 from surveyscope.operators import verbatims as V
@@ -19,6 +21,10 @@ from surveyscope.plans.inputs import SurveyInputs
 from surveyscope.sources.tables import is_absent
 
 
+# Questions that no theme covers well, searched unless others are given.
+SEARCHES = ("porte ouverte, sécurité", "sieste trop courte, dortoir bruyant", "changement de direction")
+
+
 def _verbatims(s: SurveyInputs, extra: tuple[str, ...] = ()) -> DataFrame:
     return V.verbatims_long(s.current(s.text_columns(*extra)), s.spec, extra=extra)
 
@@ -266,3 +272,15 @@ def verbatim_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The topic of every verbatim outside the lexicon, with the topic's most typical words."""
     s = SurveyInputs(spark, tables_dir)
     return T.verbatim_topics(V.untagged_verbatims(_verbatims(s), s.spec), s.spec)
+
+
+def verbatim_search(spark: SparkSession, tables_dir: str, searches: Sequence[str] = SEARCHES) -> DataFrame:
+    """The verbatims that best answer questions typed in free text."""
+    s = SurveyInputs(spark, tables_dir)
+    return Q.verbatim_search(_verbatims(s), s.spec, searches)
+
+
+def keyword_near_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probable misspellings of theme keywords, with the verbatims that they hide."""
+    s = SurveyInputs(spark, tables_dir)
+    return Q.keyword_near_misses(_verbatims(s), s.spec)
