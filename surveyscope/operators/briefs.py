@@ -35,11 +35,11 @@ def priority_themes(current: DataFrame, spec: SurveySpec) -> DataFrame:
         apart = [_valid_mean(i, spec) - network[i] for i in known]
         n = sum((a.isNotNull().cast("int") for a in apart), F.lit(0))
         gaps[theme.name] = F.when(n > 0, sum((F.coalesce(a, F.lit(0.0)) for a in apart), F.lit(0.0)) / n)
-    scored = by_site.select(site, "n_responses", *(gap.alias(f"_g{i}") for i, gap in enumerate(gaps.values())))
-    lowest = F.array_min(F.array(*(f"_g{i}" for i in range(len(gaps)))).cast("array<double>"))
-    named = (F.struct(F.lit(name).alias("priority_theme"), F.round(f"_g{i}", 6).alias("gap")) for i, name in enumerate(gaps))
-    first = F.coalesce(F.lit(None).cast("struct<priority_theme:string,gap:double>"), *(F.when(F.col(f"_g{i}") <= lowest + TIE, theme) for i, theme in enumerate(named)))
-    return scored.select(site, "n_responses", first.alias("_first")).select(site, "n_responses", "_first.*")
+    # One row per site and theme, then a list as long as the themes: a wide row's code would be too long to compile.
+    rows = by_site.select(site, "n_responses", F.inline(F.array(*(F.struct(F.lit(name).alias("priority_theme"), gap.alias("gap")) for name, gap in gaps.items()))))
+    themes = rows.groupBy(site, "n_responses").agg(F.min("gap").alias("_lowest"), F.array_sort(F.collect_list(F.struct("priority_theme", "gap"))).alias("_themes"))
+    first = F.get(F.filter("_themes", lambda t: t["gap"] <= F.col("_lowest") + TIE), F.lit(0))
+    return themes.select(site, "n_responses", first.alias("_first")).select(site, "n_responses", "_first.priority_theme", F.round("_first.gap", 6).alias("gap"))
 
 
 def site_briefs(current: DataFrame, verbatims: DataFrame, sites: DataFrame, spec: SurveySpec, k: int = 50) -> DataFrame:
