@@ -111,6 +111,22 @@ def test_passages_of_over_fifty_words_go_however_short_the_words(spark):
     assert [(r["text"], r["n_chars"]) for r in cut] == [(t, len(t)) for t in kept]
 
 
+def test_passages_of_many_texts_are_found_and_hashed_together():
+    # Texts made up for the test: marks around and between words, and scripts without blanks.
+    texts = ["(One) two-three -- four.", "", "x One) two-three -- four", "One)  two-three -- four", "中文。กั ฿ -฿- ก"]
+    found = repeats.passages(texts, 2)
+    joined = "".join(t + "\n" for t in texts)
+    units = [joined[a:b] for a, b in zip(found.starts, found.ends)]
+    assert units == ["One", "two-three", "--", "four", "x", "One", "two-three", "--", "four", "One", "two-three", "--", "four",
+                     "中", "文", "ก", "ั", "฿", "-฿-", "ก"]
+    _, hashes = repeats._hashes(found)
+    seen = {}
+    for i in found.whole.nonzero()[0]:
+        seen.setdefault(hashes[i], set()).add(joined[found.starts[i]:found.ends[found.last[i]]])
+    assert sorted(s for (s,) in seen.values()) == sorted(
+        {"One) two-three --", "two-three -- four", "x One) two-three", "One)  two-three --", "中文。กั ฿ -฿-", "文。กั ฿ -฿-"})
+
+
 def test_cut_passages_leave_replacement_characters(spark):
     # Deliberately damaged text, made up for the test.
     passage = " ".join(f"é{i}" for i in range(60))
