@@ -1,10 +1,12 @@
 """Per-slice samples: most relevant verbatims, summary samples and prompts.
 
-Each verbatim is fanned out to the verbatim slices it belongs to (its region
-slices, each matched theme, the all sentiment option and its own known
-sentiment).  ``row_number() <= k`` over the slice lets Spark keep only the
-first ``k`` rows of each slice per map task before the shuffle, so even the
-all-regions slice moves at most ``k`` rows per task.
+Verbatims are ranked without their texts.  ``row_number() <= k`` lets Spark
+keep only the first ``k`` rows of each group per map task before the shuffle.
+That is done twice: first for every cell of one region, channel, theme and
+sentiment, then for the slices, which are unions of cells.  So only the first
+rows of each cell are fanned out to the slices they belong to (region slices,
+the all sentiment option and the verbatim's own known sentiment), and only the
+rows that remain are given their texts.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from surveyscope.operators.slices import explode_region_slices, explode_sentiment_options
-from surveyscope.operators.verbatims import display_label, explode_themes, polarity
+from surveyscope.operators.verbatims import display_label, explode_themes, polarity, scored_verbatims, verbatims_long
 from surveyscope.spec import SurveySpec
 
 SLICE_KEYS = ["region", "channel", "theme", "sentiment"]
@@ -21,30 +23,42 @@ SAMPLE_SEPARATOR = "\n---\n"
 ALL_SENTIMENTS_LABEL = "Tous"
 
 
-def slice_verbatims(verbatims: DataFrame, spec: SurveySpec) -> DataFrame:
-    """One row per (verbatim, verbatim slice) with the theme relevance.
-
-    ``sentiment`` is the slice's sentiment option (null for all) and
-    ``raw_sentiment`` the verbatim's own value.
-    """
-    rid, region = spec.id_column, spec.region_column
-    rows = explode_themes(verbatims, spec).select(
-        rid, region, "channel", "text", F.col("sentiment").alias("raw_sentiment"), "theme", "relevance")
-    rows = explode_region_slices(rows, region)
-    return explode_sentiment_options(rows, [s.value for s in spec.sentiments],
-                                     sentiment="raw_sentiment", out="sentiment")
-
-
-def _first_k(rows: DataFrame, order: list[Column], k: int) -> DataFrame:
-    w = Window.partitionBy(*SLICE_KEYS).orderBy(*order)
+def _first_k(rows: DataFrame, keys: list[str], order: list[Column], k: int) -> DataFrame:
+    w = Window.partitionBy(*keys).orderBy(*order)
     return rows.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
-def top_verbatims(verbatims: DataFrame, spec: SurveySpec, k: int = 50) -> DataFrame:
-    """The ``k`` most relevant verbatims of every slice, with sentiment labels."""
+def _first_of_slices(rows: DataFrame, spec: SurveySpec, order: list[Column], k: int, versions: bool) -> DataFrame:
+    """The first ``k`` verbatims of every slice, with rank, relevance and text.
+
+    ``rows`` are current verbatims or, with ``versions``, the raw export.
+    ``sentiment`` is the slice's sentiment option (null for all) and
+    ``raw_sentiment`` the verbatim's own value.  At most ``k`` rows a slice
+    remain before the texts are read, so they are sent to every task.
+    """
+    rid, region, updated = spec.id_column, spec.region_column, spec.updated_column
+    known = [s.value for s in spec.sentiments]
+    scored = scored_verbatims(rows, spec) if versions else rows
+    cells = explode_themes(scored, spec).select(
+        rid, region, "channel", F.col("sentiment").alias("raw_sentiment"), "theme", "relevance",
+        F.when(F.col("sentiment").isin(known), F.col("sentiment")).alias("_known"))
+    cells = _first_k(cells, [region, "channel", "theme", "_known"], order, k).drop("rank", "_known")
+    slices = explode_sentiment_options(explode_region_slices(cells, region), known, sentiment="raw_sentiment", out="sentiment")
+    top = _first_k(slices, SLICE_KEYS, order, k)
+
+    texts = verbatims_long(rows, spec, extra=(updated,)) if versions else rows.withColumn(updated, F.lit(None))
+    texts = texts.select(F.col(rid).alias("_id"), F.col("channel").alias("_channel"), F.struct(updated, "text").alias("_text"))
+    found = texts.join(F.broadcast(top), F.col("_id").eqNullSafe(F.col(rid)) & (F.col("_channel") == F.col("channel")))
+    return found.groupBy(*top.columns).agg(F.max("_text").alias("_text")).select(*top.columns, "_text.text")
+
+
+def top_verbatims(verbatims: DataFrame, spec: SurveySpec, k: int = 50, versions: bool = False) -> DataFrame:
+    """The ``k`` most relevant verbatims of every slice, with sentiment labels.
+
+    With ``versions`` the rows are the raw export.
+    """
     rid = spec.id_column
-    rows = slice_verbatims(verbatims, spec)
-    top = _first_k(rows, [F.desc("relevance"), F.asc(rid)], k)
+    top = _first_of_slices(verbatims, spec, [F.desc("relevance"), F.asc(rid)], k, versions)
     raw = F.col("raw_sentiment")
     return top.select(*SLICE_KEYS, F.col("rank").cast("int").alias("rank"), rid,
                       F.col("relevance").cast("int").alias("relevance"), "text",
@@ -52,11 +66,13 @@ def top_verbatims(verbatims: DataFrame, spec: SurveySpec, k: int = 50) -> DataFr
                       polarity(raw, spec).alias("polarity"))
 
 
-def summary_sample(verbatims: DataFrame, spec: SurveySpec, k: int = 80) -> DataFrame:
-    """The first ``k`` verbatims of every slice in response order."""
+def summary_sample(verbatims: DataFrame, spec: SurveySpec, k: int = 80, versions: bool = False) -> DataFrame:
+    """The first ``k`` verbatims of every slice in response order.
+
+    With ``versions`` the rows are the raw export.
+    """
     rid = spec.id_column
-    rows = slice_verbatims(verbatims, spec).drop("relevance")
-    top = _first_k(rows, [F.asc(rid)], k)
+    top = _first_of_slices(verbatims, spec, [F.asc(rid)], k, versions)
     return top.select(*SLICE_KEYS, F.col("rank").cast("int").alias("rank"), rid, "text")
 
 
