@@ -64,7 +64,7 @@ def test_word_counts_aggregate_with_hash_maps(spark):
 @pytest.mark.parametrize("name", [
     "theme_mentions", "theme_mentions_by_site", "theme_mentions_by_month", "keyword_hits", "keyword_hits_by_month",
     "theme_cooccurrence", "sentiment_shares", "slice_report", "sentiment_counts", "text_length_stats",
-    "theme_tagging", "keyword_relevance", "top_verbatims", "summary_sample"])
+    "theme_tagging", "keyword_relevance", "top_verbatims", "summary_sample", "summary_prompts"])
 def test_counts_and_tags_pick_the_current_version_without_texts(spark, name):
     spark.conf.set("spark.sql.debug.maxToStringFields", "10000")
     try:
