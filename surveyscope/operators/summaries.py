@@ -89,7 +89,7 @@ def summary_run(prompts: DataFrame, model: Model, root: str, chunk_size: int = 2
     spark = prompts.sparkSession
     root = root.rstrip("/")
     parts_dir = f"{root}/parts"
-    keyed = slice_key(prompts)
+    keyed = slice_key(prompts).checkpoint(eager=True)
     out_schema = T.StructType(_key_fields(prompts) + [T.StructField("slice_key", T.StringType())]
                               + SUMMARY_FIELDS)
     done = _stored(spark, parts_dir, out_schema)

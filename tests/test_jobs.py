@@ -168,6 +168,21 @@ class CountingModel:
         return M.extractive_model(prompt, max_tokens)
 
 
+def test_summary_run_builds_each_prompt_once(spark, scratch):
+    built = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def prompt(theme):
+        built.add(1)
+        return f"about {theme}"
+
+    slices = spark.createDataFrame([(None, "reco", f"theme {i}", None) for i in range(5)],
+                                   "region string, channel string, theme string, sentiment string")
+    done = M.summary_run(slices.withColumn("prompt", prompt("theme")), lambda p, n: p.upper(), scratch)
+    assert sorted(r["summary"] for r in done.collect()) == [f"ABOUT THEME {i}" for i in range(5)]
+    assert built.value == 5
+
+
 def test_summary_run_resumes_without_repeating_calls(spark, scratch):
     spec = make_spec(keywords={"1. Trust": ["confiance"], "2. Play": ["jeux"]})
     rows = [{"region": r, "text_experience": t, "sent_experience": s}
