@@ -13,7 +13,6 @@ from surveyscope.operators import briefs as B
 from surveyscope.operators import samples as S
 from surveyscope.operators import summaries as M
 from surveyscope.operators import verbatims as V
-from surveyscope.operators.responses import current_responses
 from surveyscope.plans.inputs import SurveyInputs
 from surveyscope.plans.publish import default_output, new_output, publish_version, read_back, read_versioned, write_table
 from surveyscope.spec import SurveySpec
@@ -47,7 +46,7 @@ def summary_refresh(raw: DataFrame, spec: SurveySpec, root: str, model: M.Model
     Removed slices have no summary in the new table.
     """
     keys, spark, root = S.SLICE_KEYS, raw.sparkSession, root.rstrip("/")
-    sample = S.summary_sample(V.verbatims_long(current_responses(raw, spec), spec), spec)
+    sample = S.summary_sample(raw, spec, versions=True)
     prompts = S.summary_prompts(sample, spec, with_digest=True).checkpoint()
     results = M.summary_run(prompts, model, f"{root}/calls")
     slices = prompts.select(*keys, "n_sample", "sample_digest")
