@@ -3,7 +3,7 @@
 Counts can be taken back by subtraction, but first occurrences, which decide
 between equally frequent words, cannot: when an edit removes a word's first
 occurrence, the next one must take over. So the places of the earliest few
-responses that use a word are kept with its count. Only if edits remove all of
+uses of a word are kept with its count. Only if edits remove all of
 those are the next ones looked up in the log of current responses.
 """
 
@@ -38,44 +38,43 @@ def with_words(batch: DataFrame, spec: SurveySpec) -> DataFrame:
 
 
 def used_words(rows: DataFrame, spec: SurveySpec, *keys: str) -> DataFrame:
-    """(at, word, place, n) of each response: how often it uses a word, and where first.
+    """(at, word, place) of every use of a word.
 
     ``at`` holds region, channel, sentiment and matched themes; texts on no theme are in no slice.
     """
-    rid = spec.id_column
-    cells = rows.select(rid, *keys, spec.region_column, F.inline("cells")).where("contains(themes, '1')")
+    cells = rows.select(spec.id_column, *keys, spec.region_column, F.inline("cells")).where("contains(themes, '1')")
     at = F.struct(F.col(spec.region_column).alias("region"), "channel", "sentiment", "themes").alias("at")
-    return cells.select(rid, *keys, at, F.inline("words")).groupBy(rid, *keys, "at", "word") \
-        .agg(F.count("*").alias("n"), F.min("position").alias("position")) \
-        .select(*keys, "at", "word", place_of(F.col(rid), F.col("position")).alias("place"), "n")
+    return cells.select(spec.id_column, *keys, at, F.inline("words")) \
+        .select(*keys, "at", "word", place_of(F.col(spec.id_column), F.col("position")).alias("place"))
 
 
-def earliest(places: DataFrame) -> DataFrame:
-    """(at, word, places): the first few places of each word, in order."""
-    order = Window.partitionBy("at", "word").orderBy("place")
-    return places.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= KEPT) \
-        .groupBy("at", "word").agg(F.sort_array(F.collect_list("place")).alias("places"))
+def earliest(uses: DataFrame, *keys: str) -> DataFrame:
+    """(at, word, places): the first few places of each word, in order.
+
+    Every task passes on no more than these, however often a word is used.
+    """
+    order = Window.partitionBy("at", "word", *keys).orderBy("place")
+    return uses.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= KEPT) \
+        .groupBy("at", "word", *keys).agg(F.sort_array(F.collect_list("place")).alias("places"))
 
 
 def changed_counts(known: DataFrame, used: DataFrame) -> DataFrame:
-    """The (at, word, n, responses, places) table after a batch's signed uses.
+    """The (at, word, n, places) table after a batch's signed uses.
 
     ``places`` is null where all known ones are gone but others must be left.
     """
     by = ["at", "word"]
-    delta = used.groupBy(*by, "place").agg(F.sum(SIGN).alias("sign"), F.sum(F.col(SIGN) * F.col("n")).alias("n"))
-    totals = known.select(*by, "n", "responses", F.col("responses").alias("before"), F.lit(0).alias("gone")) \
-        .union(delta.select(*by, "n", "sign", F.lit(0), (F.col("sign") < 0).cast("int"))) \
-        .groupBy(*by).agg(*(F.sum(c).cast("long").alias(c) for c in ("n", "responses", "before", "gone")))
-    places = known.select(*by, F.explode("places").alias("place"), F.lit(1).alias("kept"), F.lit(0).alias("sign")) \
-        .union(delta.select(*by, "place", F.lit(0), "sign")) \
-        .groupBy(*by, "place").agg(F.max("kept").alias("kept"), F.sum("sign").alias("sign")).where("sign > 0 or (kept = 1 and sign = 0)")
-    # A new place is among the first ones if all places are known, or if it comes before a known one.
-    left = places.where("kept = 1").groupBy(*by).agg(F.count("*").alias("left"), F.max("place").alias("last"))
-    totals = totals.join(left, by, "left")
-    whole = F.coalesce("left", F.lit(0)) == F.col("before") - F.col("gone")
-    first = places.join(totals.select(*by, "last", whole.alias("whole")), by).where("kept = 1 or whole or place < last")
-    return totals.where("n > 0").join(earliest(first), by, "left").select(*by, "n", "responses", "places")
+    # Known places are a word's first ones, so only the first of those taken back can be among them.
+    first = earliest(used, SIGN).select(*by, F.lit(0).alias("n"), *(F.when(F.col(SIGN) == s, F.col("places")).alias(c) for c, s in (("added", 1), ("gone", -1))))
+    change = used.groupBy(*by).agg(F.sum(SIGN).alias("n")).select(*by, "n", *(F.lit(None).cast(first.schema[c].dataType).alias(c) for c in ("added", "gone")))
+    rows = known.select(*by, "n", F.col("n").alias("before"), "places", *(F.lit(None).cast(first.schema[c].dataType).alias(c) for c in ("added", "gone"))) \
+        .unionByName(change.unionByName(first), allowMissingColumns=True)
+    none = F.array().cast(first.schema["added"].dataType)
+    totals = rows.groupBy(*by).agg(F.sum("n").alias("n"), F.coalesce(F.sum("before"), F.lit(0)).alias("before"),
+                                   *(F.coalesce(F.first(c, ignorenulls=True), none).alias(c) for c in ("places", "added", "gone"))).where("n > 0")
+    # A new place is among the first ones if all places were known, or if it comes before a known one.
+    places = F.expr("array_sort(concat(array_except(places, gone), filter(added, p -> before = size(places) OR p < array_max(places))))")
+    return totals.select(*by, "n", F.slice(places, 1, KEPT).alias("places")).withColumn("places", F.when(F.size("places") > 0, F.col("places")))
 
 
 def fold_words(spec: SurveySpec, root: str):
@@ -84,10 +83,12 @@ def fold_words(spec: SurveySpec, root: str):
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         spark, version = batch.sparkSession, batch_name(batch_id)
-        rows = log.signed(with_words(batch, spec), batch_id)
+        # Texts are shorter than their lists of words, so they are what moves between tasks.
+        texts = [spec.updated_column, spec.region_column, *(n for c in spec.channels for n in (c.text_column, c.sentiment_column))]
+        latest = batch.groupBy(spec.id_column).agg(F.max(F.struct(*(F.col(f"`{n}`") for n in dict.fromkeys(texts)))).alias("_row"))
+        rows = log.signed(with_words(latest.select(spec.id_column, "_row.*"), spec), batch_id)
         used = used_words(rows, spec, SIGN)
-        schema = T.StructType([*used.schema.fields[1:3], T.StructField("n", T.LongType()), T.StructField("responses", T.LongType()),
-                               T.StructField("places", T.ArrayType(used.schema["place"].dataType))])
+        schema = T.StructType([*used.schema.fields[1:3], T.StructField("n", T.LongType()), T.StructField("places", T.ArrayType(used.schema["place"].dataType))])
         table = f"{root}/counts"
         if not (storage.read_text(spark, f"{table}/{POINTER}") or "").startswith(version):
             known = read_versioned(spark, table, schema)
@@ -108,7 +109,7 @@ def looked_up(counts: DataFrame, current: DataFrame, spec: SurveySpec) -> DataFr
     """``counts`` with the missing places taken from the current responses."""
     missing = counts.where("places is null").select("at", "word")
     found = earliest(used_words(current, spec).join(missing, ["at", "word"], "left_semi")).withColumnRenamed("places", "found")
-    return counts.join(found, ["at", "word"], "left").select("at", "word", "n", "responses", F.coalesce("places", "found").alias("places"))
+    return counts.join(found, ["at", "word"], "left").select("at", "word", "n", F.coalesce("places", "found").alias("places"))
 
 
 def current_top_words(spark: SparkSession, table: str, schema: T.StructType, spec: SurveySpec) -> DataFrame:

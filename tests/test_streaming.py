@@ -149,3 +149,13 @@ def test_next_occurrence_takes_over(spark, monkeypatch, scratch):
         current = current_responses(responses(spark, log), spec)
         wanted = W.top_words(W.word_counts(V.verbatims_long(current, spec), spec))
         assert not diff(_rows(J._read_current(spark, f"{scratch}/top")), _rows(wanted)), day
+
+
+def test_frequent_words_move_few_places(spark):
+    """However often a word is used, a task passes on only its first places, not one row per use."""
+    used = spark.range(999).selectExpr("CAST(id % 2 AS INT) AS _sign", "named_struct('region', CAST(id AS STRING)) AS at", "CAST(id AS STRING) AS word", "CAST(id AS DECIMAL(38,0)) AS place")
+    known = spark.createDataFrame([], "at struct<region: string>, word string, n long, places array<decimal(38,0)>")
+    plan = words.changed_counts(known, used)._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and not any("place#" in line for line in exchanges)
+    assert "WindowGroupLimit" in plan
