@@ -31,7 +31,8 @@ def _first_k(rows: DataFrame, keys: list[str], order: list[Column], k: int) -> D
 def _first_of_slices(rows: DataFrame, spec: SurveySpec, order: list[Column], k: int, versions: bool) -> DataFrame:
     """The first ``k`` verbatims of every slice, with rank, relevance and text.
 
-    ``rows`` are current verbatims or, with ``versions``, the raw export.
+    ``rows`` are current verbatims or, with ``versions``, the raw export or
+    current responses with their relevances.
     ``sentiment`` is the slice's sentiment option (null for all) and
     ``raw_sentiment`` the verbatim's own value.  At most ``k`` rows a slice
     remain before the texts are read, so they are sent to every task.
@@ -55,7 +56,7 @@ def _first_of_slices(rows: DataFrame, spec: SurveySpec, order: list[Column], k:
 def top_verbatims(verbatims: DataFrame, spec: SurveySpec, k: int = 50, versions: bool = False) -> DataFrame:
     """The ``k`` most relevant verbatims of every slice, with sentiment labels.
 
-    With ``versions`` the rows are the raw export.
+    With ``versions`` the rows are the raw export, or current responses with their relevances.
     """
     rid = spec.id_column
     top = _first_of_slices(verbatims, spec, [F.desc("relevance"), F.asc(rid)], k, versions)

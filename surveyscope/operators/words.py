@@ -85,9 +85,17 @@ def place_of(rid, pos):
 
 
 def word_counts(verbatims: DataFrame, spec: SurveySpec) -> DataFrame:
-    """Occurrences and first occurrence of every word in every verbatim slice."""
+    """Occurrences and first occurrence of every word in every verbatim slice.
+
+    Verbatims that bring their theme relevances along are not matched again.
+    """
     rid, region = spec.id_column, spec.region_column
-    tagged = verbatims.withColumn("_lt", lower_text("text")).withColumn("_themes", theme_marks("_lt", spec))
+    tagged = verbatims.withColumn("_lt", lower_text("text"))
+    if "_tc" in verbatims.columns:
+        marks = [F.when(F.col("_tc")[i]["relevance"] > 0, "1").otherwise("0") for i in range(len(spec.themes))]
+        tagged = tagged.withColumn("_themes", F.concat(F.lit(""), *marks)).where(F.contains("_themes", F.lit("1")))
+    else:
+        tagged = tagged.withColumn("_themes", theme_marks("_lt", spec))
     toks = tokens(tagged, spec, region, "sentiment", "_themes", lowered="_lt")
     fine = (toks.groupBy(region, "channel", "sentiment", "_themes", "word")
             .agg(F.count(F.lit(1)).alias("n"), F.min(place_of(F.col(rid), F.col("position"))).alias("_first")))

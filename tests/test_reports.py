@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import shutil
 
+import pyarrow as pa
 import pytest
 
 from surveyscope.operators import clusters as C
@@ -12,7 +13,8 @@ from surveyscope.operators import ratings as R
 from surveyscope.operators import responses as P
 from surveyscope.operators import samples as S
 from surveyscope.operators import verbatims as V
-from surveyscope.plans import text
+from surveyscope.operators import words as W
+from surveyscope.plans import reports, text
 from surveyscope.spec import CONFIG_TABLES
 from tests.conftest import data_root
 from tests.helpers import make_spec, responses
@@ -111,3 +113,28 @@ def test_clusters_reach_over_long_chains_and_hot_texts(spark):
     alone = [{"response_id": 900, "text_reco": "y" * 100, "text_experience": "y" * 100}, {"response_id": 901, "text_reco": "short"}, {"response_id": 902, "text_reco": "short"}]
     found = C.duplicate_response_clusters(V.verbatims_long(responses(spark, chain + hot + alone), SPEC), SPEC)
     assert rows(found) == sorted([(100 + i, 100, 40) for i in range(40)] + [(i, 1, 59) for i in range(1, 60)], key=repr)
+
+
+def test_dashboard_reports_share_one_search_of_the_texts(spark):
+    """The text reports read which themes a text matches, and give the same rows as on their own."""
+    current = responses(spark, [  # answers made up for the test
+        {"region": "A", "text_experience": "Confiance, jeux et jeu", "sent_experience": "Positive", "text_reco": "rien"},
+        {"region": "A", "text_experience": "des JEUX partout", "sent_experience": "odd", "text_suggest": "confiance (toujours)"},
+        {"region": None, "text_experience": None, "sent_experience": "Mixed", "text_reco": "un jeu calme", "sent_reco": "Mixed"},
+        {"region": "B", "text_experience": ""}])
+    made = reports.dashboard_reports(V.with_relevances(current, SPEC).checkpoint(), SPEC)
+    verbatims = V.verbatims_long(current, SPEC)
+    alone = {"theme_mentions": V.theme_mentions(current, SPEC), "sentiment_shares": V.sentiment_shares(current, SPEC),
+             "slice_report": V.slice_report(current, SPEC), "top_words": W.top_words(W.word_counts(verbatims, SPEC)),
+             "top_verbatims": S.top_verbatims(verbatims, SPEC)}
+    for name, expected in alone.items():
+        found = made[name]()
+        assert "confiance" not in found._jdf.queryExecution().optimizedPlan().toString(), name
+        assert found.columns == expected.columns and rows(found) == rows(expected), name
+
+
+def test_keywords_are_counted_as_plain_substrings():
+    """Keywords may overlap, hold each other, or hold marks that mean something in patterns."""
+    keywords = ["jeu", "jeux", "a.b", "(é", "x"]
+    texts = ["jeux", "axb", "a.b (été) jeu", "", "jeu jeu", "xx"]  # made up for the test
+    assert V.keyword_counts(pa.array(texts), keywords).tolist() == [sum(k in t for k in keywords) for t in texts]
