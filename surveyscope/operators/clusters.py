@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from surveyscope.operators.components import components
 from surveyscope.operators.verbatims import normalized_text
+from surveyscope.sources.storage import stored
 from surveyscope.spec import SurveySpec
 
 
@@ -20,11 +21,14 @@ def text_links(verbatims: DataFrame, spec: SurveySpec, min_chars: int = 100) ->
     """Distinct (response, text_key) pairs of long texts shared by two or more responses.
 
     ``text_key`` is the SHA-256 of the normalised text, so long texts are not
-    shuffled around.
+    shuffled around. The pairs are stored, as every later step starts from them.
     """
     rid = spec.id_column
-    pairs = verbatims.select(rid, normalized_text(F.col("text")).alias("_n")).where(F.char_length("_n") >= min_chars) \
+    # Normalising only shortens a lower-cased text. The outer explode keeps it from being done once more for the filter.
+    long = verbatims.where(F.char_length(F.lower("text")) >= min_chars)
+    pairs = long.select(rid, F.explode_outer(F.array(normalized_text(F.col("text")))).alias("_n")).where(F.char_length("_n") >= min_chars) \
         .select(rid, F.sha2("_n", 256).alias("text_key")).distinct()
+    pairs = stored(pairs, "text-keys")
     shared = pairs.groupBy("text_key").count().where("count > 1")
     return pairs.join(shared, "text_key", "left_semi")
 

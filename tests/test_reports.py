@@ -138,3 +138,13 @@ def test_keywords_are_counted_as_plain_substrings():
     keywords = ["jeu", "jeux", "a.b", "(é", "x"]
     texts = ["jeux", "axb", "a.b (été) jeu", "", "jeu jeu", "xx"]  # made up for the test
     assert V.keyword_counts(pa.array(texts), keywords).tolist() == [sum(k in t for k in keywords) for t in texts]
+
+
+def test_texts_are_normalised_once_for_all_links(spark):
+    """Links are told from stored keys, so that no text is read again, and short texts are no links."""
+    answers = ["Tout va bien. " * 9, "tout  va\u00a0bien. " * 9, "court", "\u0130" * 60]  # made up for the test
+    current = responses(spark, [{"text_experience": a} for a in [*answers, answers[3]]])
+    links = C.text_links(V.verbatims_long(current, SPEC), SPEC)
+    assert "text_experience" not in links._jdf.queryExecution().optimizedPlan().toString()
+    # The capital I with a dot has two characters in lower case, so 60 of them are long enough.
+    assert sorted(r["response_id"] for r in links.collect()) == [1, 2, 4, 5]
