@@ -97,6 +97,11 @@ def test_repeats_equal_a_table_of_all_strings(spark, monkeypatch, crowd):
     assert [tuple(r)[1:] for r in rows] == covered([(t or "").encode() for t in texts], 40)
 
 
+def test_regions_are_found_without_a_pandas_copy_of_the_texts(spark):
+    plan = repeats._regions(documents(spark, ["a" * 500]), 400)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "Pandas" not in plan
+
+
 def test_passages_of_over_fifty_words_go_however_short_the_words(spark):
     rng = random.Random(8)
     short = " ".join(rng.choices("abcdefghij", k=51))
